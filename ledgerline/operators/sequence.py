@@ -8,9 +8,10 @@ its partition and position inside the partition, and derive positions within
 groups from per-partition counts, a table bounded by the number of partitions
 times the groups each partition touches.
 
-The tagged frame is checkpointed to the session's reliable checkpoint folder,
-so the partition tags both branches read are the same, even when a task is
-retried on another executor.
+The tagged frame is written once as a table in the session's shared
+checkpoint folder and read back, which cuts the lineage: the partition tags
+both branches read are the same, even when a task is retried on another
+executor, and the input is computed only once.
 """
 
 from __future__ import annotations
@@ -21,15 +22,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.relations import join_null_safe
+from ledgerline.sources.feeds import shared_dir
 
 _LOCAL_BITS = 33
 
 
+def materialise(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as a table in the shared checkpoint folder and read it back."""
+    path = shared_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _tagged(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
     sort = [F.col(c).asc_nulls_first() for c in partition_by] + list(order_by)
     rid = F.monotonically_increasing_id()
-    tagged = df.orderBy(*sort).withColumn("_rid", rid)
-    tagged = tagged.checkpoint(eager=True)
+    path = shared_dir(df.sparkSession, "sequence")
+    df.orderBy(*sort).withColumn("_rid", rid).write.parquet(path)
+    tagged = df.sparkSession.read.parquet(path)
     return tagged.withColumns(
         {
             "_part": F.shiftright("_rid", _LOCAL_BITS),
@@ -52,21 +62,21 @@ def positions(
     """
     tagged = _tagged(df, partition_by, order_by)
     spans = tagged.groupBy("_part", *partition_by).agg(
-        F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n")
+        F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_span_rows")
     )
     # A group spans at most every partition, so these windows sort at most
     # one row per partition per group.
     by_part = Window.partitionBy(*partition_by).orderBy("_part") if partition_by else Window.orderBy("_part")
     spans = spans.withColumn(
         "_before",
-        F.coalesce(F.sum("_n").over(by_part.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        F.coalesce(F.sum("_span_rows").over(by_part.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     )
     if size_name:
         whole = Window.partitionBy(*partition_by) if partition_by else Window.partitionBy(F.lit(0))
-        spans = spans.withColumn(size_name, F.sum("_n").over(whole))
+        spans = spans.withColumn(size_name, F.sum("_span_rows").over(whole))
     out = join_null_safe(tagged, spans, ["_part", *partition_by])
     out = out.withColumn(name, (F.col("_before") + F.col("_local") - F.col("_first") + 1).cast("bigint"))
-    return out.drop("_rid", "_part", "_local", "_first", "_n", "_before")
+    return out.drop("_rid", "_part", "_local", "_first", "_span_rows", "_before")
 
 
 def dense_ranks(
@@ -79,9 +89,11 @@ def dense_ranks(
     """Add ``dense_rank()`` within groups, ordering by ``order_cols``.
 
     Rows equal in the group and every order column share a rank. NULLs sort
-    first when ascending and last when descending.
+    first when ascending and last when descending. The input is materialised
+    once, since it is read both to find the distinct keys and to attach ranks.
     """
     keys = list(partition_by) + list(order_cols)
+    df = materialise(df, "ranked-input")
     distinct = df.select(*keys).distinct()
     order = [F.col(c).desc_nulls_last() if d else F.col(c).asc_nulls_first() for c, d in zip(order_cols, descending)]
     ranked = positions(distinct, partition_by, order, name=name)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.contracts import CUSTOMERS, ORDER_LINES, ORDERS, RETURNS
-from ledgerline.plans import audits, summaries
+from ledgerline.plans import analytics, audits, identity, models, summaries, versions
 from ledgerline.plans.commerce import ENRICHED_ORDER_COLUMNS, FACT_COLUMNS, Commerce
 
 
@@ -167,3 +167,213 @@ def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
 def daily_load_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per feed and load day: files, rows and the share quarantined."""
     return audits.daily_load_audit(_c(spark, root))
+
+
+# analytics ---------------------------------------------------------------------
+def monthly_net_revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Net revenue, orders, buyers and average order value per country and month."""
+    return analytics.monthly_net_revenue_by_country(_c(spark, root))
+
+
+def approx_buyers_by_country_month(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct buyers per country and month (HLL sketches)."""
+    return analytics.approx_buyers_by_country_month(_c(spark, root))
+
+
+def approx_buyers_per_product(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct buyers per product (HLL sketches)."""
+    return analytics.approx_buyers_per_product(_c(spark, root))
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate order net value quantiles per year."""
+    return analytics.approx_order_value_quantiles(_c(spark, root))
+
+
+def approx_heavy_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products on at least one percent of clean lines, from a frequent-items sketch."""
+    return analytics.approx_heavy_products(_c(spark, root))
+
+
+def stratified_order_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A reproducible one-percent sample of orders from every country."""
+    return analytics.stratified_order_sample(_c(spark, root))
+
+
+def customer_360_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row per buying customer: orders, spend, dates, returns, refunds."""
+    return analytics.customer_360_summary(_c(spark, root))
+
+
+def category_yoy_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Category revenue per month against the same month a year earlier."""
+    return analytics.category_yoy_growth(_c(spark, root))
+
+
+def return_reason_mix_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """How each category's returned orders split across reasons."""
+    return analytics.return_reason_mix_by_category(_c(spark, root))
+
+
+def return_rate_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Share of orders containing each product that had a return."""
+    return analytics.return_rate_by_product(_c(spark, root))
+
+
+def return_lag_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    """Days from order to return per reason: count, mean, median, maximum."""
+    return analytics.return_lag_by_reason(_c(spark, root))
+
+
+def refunds_by_reason_month(spark: SparkSession, root: str) -> DataFrame:
+    """Refund totals and counts per return month and reason."""
+    return analytics.refunds_by_reason_month(_c(spark, root))
+
+
+def order_value_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact nearest-rank order net value percentiles per year."""
+    return analytics.order_value_percentiles(_c(spark, root))
+
+
+def basket_product_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Product pairs bought together in at least ten orders."""
+    return analytics.basket_product_pairs(_c(spark, root))
+
+
+def first_order_after_signup(spark: SparkSession, root: str) -> DataFrame:
+    """Days from signup to first order per customer."""
+    return analytics.first_order_after_signup(_c(spark, root))
+
+
+def product_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Units, revenue and lines per product per day."""
+    return analytics.product_daily_sales(_c(spark, root))
+
+
+def category_backfill_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Missing line categories filled from the product's usual category."""
+    return analytics.category_backfill_by_product(_c(spark, root))
+
+
+def purchase_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Buying sessions per customer, split by more than 30 quiet days."""
+    return analytics.purchase_sessions(_c(spark, root))
+
+
+def revenue_rollup_country_tier(spark: SparkSession, root: str) -> DataFrame:
+    """Net revenue and orders by country and tier with subtotals and total."""
+    return analytics.revenue_rollup_country_tier(_c(spark, root))
+
+
+def order_status_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Month-by-status matrix of orders by latest status."""
+    c = _c(spark, root)
+    return analytics.order_status_by_month(c, versions.order_status_latest(c))
+
+
+def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and monetary value per customer."""
+    return analytics.customer_rfm(_c(spark, root))
+
+
+def signup_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers per signup cohort ordering in each month after signup."""
+    return analytics.signup_cohort_retention(_c(spark, root))
+
+
+def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of buying customers per country who ordered more than once."""
+    return analytics.repeat_purchase_rate(_c(spark, root))
+
+
+def days_between_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Previous order and days since it, for every dated order of a customer."""
+    return analytics.days_between_orders(_c(spark, root))
+
+
+def customer_spend_deciles(spark: SparkSession, root: str) -> DataFrame:
+    """Customers in ten equal-count lifetime spend deciles."""
+    return analytics.customer_spend_deciles(_c(spark, root))
+
+
+def top_products_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """The five best-selling products by gross revenue per category."""
+    return analytics.top_products_by_category(_c(spark, root))
+
+
+def discount_band_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Gross, net and discount given per discount band."""
+    return analytics.discount_band_revenue(_c(spark, root))
+
+
+def unmatched_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Clean returns of orders absent from the fact."""
+    return analytics.unmatched_returns(_c(spark, root))
+
+
+def order_total_line_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose total differs from their lines by other than 0 or the shipping fee."""
+    return analytics.order_total_line_mismatch(_c(spark, root))
+
+
+def weekly_revenue_moving_average(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly net revenue with a trailing four-week moving average."""
+    return analytics.weekly_revenue_moving_average(_c(spark, root))
+
+
+# versions ----------------------------------------------------------------------
+def order_status_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Latest accepted version of every order."""
+    return versions.order_status_latest(_c(spark, root))
+
+
+def order_line_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Latest accepted version of every order line."""
+    return versions.order_line_latest(_c(spark, root))
+
+
+def return_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Latest accepted version of every return."""
+    return versions.return_latest(_c(spark, root))
+
+
+def customer_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Customer profile versions with validity intervals."""
+    return versions.customer_history_scd2(_c(spark, root))
+
+
+def order_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of status changes between consecutive order versions."""
+    return versions.order_status_transitions(_c(spark, root))
+
+
+def tier_migrations(spark: SparkSession, root: str) -> DataFrame:
+    """Customers moving between tiers across consecutive profile versions."""
+    return versions.tier_migrations(_c(spark, root))
+
+
+def cumulative_refund_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose latest-version refunds together exceed the order's net amount."""
+    c = _c(spark, root)
+    return analytics.cumulative_refund_anomalies(c, versions.return_latest(c))
+
+
+# graph and models ----------------------------------------------------------------
+def customer_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Customer ids grouped into persons through shared e-mail addresses."""
+    return identity.customer_identity_resolution(_c(spark, root))
+
+
+def return_propensity_model(spark: SparkSession, root: str) -> DataFrame:
+    """Return probabilities of held-out orders from a model fitted on the rest."""
+    return models.return_propensity_model(_c(spark, root))
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Customers clustered into behaviour segments."""
+    return models.customer_segments(_c(spark, root))
+
+
+def net_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next quarter's monthly net revenue per country."""
+    return models.net_revenue_forecast(_c(spark, root))

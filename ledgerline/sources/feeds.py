@@ -20,8 +20,22 @@ from ledgerline.contracts import FeedContract
 
 
 def read_feed(spark: SparkSession, root: str, contract: FeedContract) -> DataFrame:
-    """Read a landed feed table ``<root>/<table>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{contract.table}.parquet")
+    """Read a landed feed table ``<root>/<table>.parquet``.
+
+    A feed that lands as a few large files yields fewer scan partitions than
+    the cluster has cores; validation is CPU-bound (patterns, date parsing),
+    so such a scan is spread round-robin over the default parallelism. A feed
+    already scanned in at least that many partitions is left as it is.
+    """
+    return spread(spark, spark.read.parquet(f"{root.rstrip('/')}/{contract.table}.parquet"))
+
+
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism if it has fewer partitions."""
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_landing_csv(spark: SparkSession, path: str, contract: FeedContract) -> DataFrame:
