@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.contracts import CUSTOMERS, ORDER_LINES, ORDERS, RETURNS
-from ledgerline.plans import analytics, audits, identity, models, summaries, versions
+from ledgerline.plans import analytics, audits, identity, job, models, summaries, versions
+from ledgerline.sources.feeds import shared_dir
 from ledgerline.plans.commerce import ENRICHED_ORDER_COLUMNS, FACT_COLUMNS, Commerce
 
 
@@ -377,3 +378,17 @@ def customer_segments(spark: SparkSession, root: str) -> DataFrame:
 def net_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next quarter's monthly net revenue per country."""
     return models.net_revenue_forecast(_c(spark, root))
+
+
+# jobs ----------------------------------------------------------------------------
+def commerce_batch_etl(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole batch job into a fresh output folder; one report row per output.
+
+    When the publication gate fails the job stops after its diagnostics; the
+    report then shows the fact and summaries as not written.
+    """
+    output_root = shared_dir(spark, "commerce-batch")
+    try:
+        return job.run_batch_job(spark, _c(spark, root), output_root)
+    except job.JobGateFailed as failed:
+        return failed.report
