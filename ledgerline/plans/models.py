@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import round_money
+from ledgerline.functions.text import label_key
 from ledgerline.operators.relations import join_null_safe
 from ledgerline.plans.analytics import customer_rfm
 from ledgerline.plans.commerce import Commerce
@@ -53,8 +54,8 @@ def order_features(c: Commerce, categories: int = 20) -> DataFrame:
         (F.col("discount_pct") >= 25).cast("double").alias("_deep_discount"),
         F.col("total_amount").cast("double").alias("_total"),
         F.log1p(F.greatest(F.col("net_amount").cast("double"), F.lit(0.0))).alias("_log_net"),
-        F.coalesce(F.col("customer_tier"), F.lit("none")).alias("_tier"),
-        F.coalesce(F.col("country"), F.lit("none")).alias("_country"),
+        label_key(F.col("customer_tier"), "none").alias("_tier"),
+        label_key(F.col("country"), "none").alias("_country"),
     )
     return ov.join(lines, "order_id")
 
