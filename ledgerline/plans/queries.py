@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.contracts import CUSTOMERS, ORDER_LINES, ORDERS, RETURNS
-from ledgerline.plans import analytics, audits, identity, job, models, summaries, versions
+from ledgerline.plans import analytics, audits, identity, incremental, job, models, summaries, tables, versions
 from ledgerline.sources.feeds import shared_dir
 from ledgerline.plans.commerce import ENRICHED_ORDER_COLUMNS, FACT_COLUMNS, Commerce
 
@@ -392,3 +392,24 @@ def commerce_batch_etl(spark: SparkSession, root: str) -> DataFrame:
         return job.run_batch_job(spark, _c(spark, root), output_root)
     except job.JobGateFailed as failed:
         return failed.report
+
+
+def incremental_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Load every feed file once, in loads of at most 500 files, into fresh tables; report each file."""
+    return incremental.incremental_feed_ingest(spark, _c(spark, root), shared_dir(spark, "feed-ingest"))
+
+
+def customer_dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the customer feed, one load year at a time, into a fresh dimension table."""
+    table = tables.merge_feed_into(spark, _c(spark, root), CUSTOMERS, shared_dir(spark, "customer-dimension"))
+    return tables.table_view(table, CUSTOMERS)
+
+
+def fact_partition_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the fact as of 2024-07-01, then rewrite only the months late files change."""
+    return incremental.fact_partition_refresh(spark, _c(spark, root), shared_dir(spark, "fact-refresh"))
+
+
+def fact_month_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the fact and read back November 2024 from its partition alone."""
+    return incremental.fact_month_extract(spark, _c(spark, root), shared_dir(spark, "fact-extract"))
