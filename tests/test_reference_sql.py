@@ -9,6 +9,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerline.plans import queries
+from ledgerline.streaming import queries as stream_queries
 from ledgerline.plans.sql import available, reference_sql
 from tests.compare import diff, duckdb_rows, spark_rows
 from tests.conftest import feed_root
@@ -22,7 +23,8 @@ EXACT = [n for n in available() if n != "top_10_refund_customers"]
 @pytest.mark.parametrize("name", EXACT)
 def test_matches_reference_sql(spark, name, folder):
     root = feed_root(folder)
-    got = spark_rows(getattr(queries, name)(spark, root))
+    query = getattr(queries, name, None) or getattr(stream_queries, name)
+    got = spark_rows(query(spark, root))
     want = duckdb_rows(root, reference_sql(name))
     assert diff(got, want) == ""
 
