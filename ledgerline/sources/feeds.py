@@ -24,18 +24,25 @@ def read_feed(spark: SparkSession, root: str, contract: FeedContract) -> DataFra
 
     A feed that lands as a few large files yields fewer scan partitions than
     the cluster has cores; validation is CPU-bound (patterns, date parsing),
-    so such a scan is spread round-robin over the default parallelism. A feed
-    already scanned in at least that many partitions is left as it is.
+    so such a scan is spread over the default parallelism by a hash of the
+    row's landing key (file and line), which is unique per row and so cannot
+    skew. A feed already scanned in at least that many partitions is left as
+    it is.
     """
     return spread(spark, spark.read.parquet(f"{root.rstrip('/')}/{contract.table}.parquet"))
 
 
 def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism if it has fewer partitions."""
+    """Hash-partition ``df`` over the default parallelism if it has fewer partitions.
+
+    Hashing a unique row key is deterministic, so unlike a round-robin
+    repartition it needs no local sort to stay repeatable when a task is retried.
+    """
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    key = [c for c in ("source_file", "source_line") if c in df.columns] or df.columns
+    return df.repartition(cores, *key)
 
 
 def read_landing_csv(spark: SparkSession, path: str, contract: FeedContract) -> DataFrame:
@@ -69,6 +76,22 @@ def read_landing_csv(spark: SparkSession, path: str, contract: FeedContract) ->
     )
 
 
+def read_typed_csv(spark: SparkSession, path: str, contract: FeedContract) -> DataFrame:
+    """Read delivered CSV files with the contract's types applied by the CSV reader.
+
+    Columns bind by position; dates stay text, numbers are read as DECIMAL or
+    INT, and values the reader cannot parse become NULL (permissive mode).
+    Useful to look at a delivery quickly; validation uses the text read,
+    because this one cannot tell a bad value from a missing one.
+    """
+    kinds = {"decimal": None, "whole": T.IntegerType(), "date": T.StringType(), "text": T.StringType()}
+    fields = []
+    for c in contract.columns:
+        t = T.DecimalType(c.precision, c.scale) if c.kind == "decimal" else kinds[c.kind]
+        fields.append(T.StructField(c.name, t, True))
+    return spark.read.option("header", True).option("mode", "PERMISSIVE").schema(T.StructType(fields)).csv(path)
+
+
 def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for ``purpose`` under the cluster's shared checkpoint folder.
 

@@ -1,7 +1,7 @@
 """Validation, typing and cleaning rules on rows built here, with odd values.
 
-Includes the behaviours of the original job's unit tests: tier folding,
-the negative-amount flag, net amount, both date layouts, and orphan lines.
+Covers tier folding, the negative-amount flag, net amount, both date
+layouts, and orphan lines.
 """
 
 from __future__ import annotations
