@@ -324,18 +324,21 @@ def weekly_revenue_moving_average(spark: SparkSession, root: str) -> DataFrame:
 
 # versions ----------------------------------------------------------------------
 def order_status_latest(spark: SparkSession, root: str) -> DataFrame:
-    """Latest accepted version of every order."""
-    return versions.order_status_latest(_c(spark, root))
+    """Latest accepted version of every order, upserted into a fresh orders table one load year at a time."""
+    table = tables.merge_feed_into(spark, _c(spark, root), ORDERS, shared_dir(spark, "order-status-latest"), count_as="versions")
+    return tables.table_view(table, ORDERS, extra=("versions",))
 
 
 def order_line_latest(spark: SparkSession, root: str) -> DataFrame:
-    """Latest accepted version of every order line."""
-    return versions.order_line_latest(_c(spark, root))
+    """Latest accepted version of every order line, upserted into a fresh lines table one load year at a time."""
+    table = tables.merge_feed_into(spark, _c(spark, root), ORDER_LINES, shared_dir(spark, "order-line-latest"))
+    return tables.table_view(table, ORDER_LINES)
 
 
 def return_latest(spark: SparkSession, root: str) -> DataFrame:
-    """Latest accepted version of every return."""
-    return versions.return_latest(_c(spark, root))
+    """Latest accepted version of every return, upserted into a fresh returns table one load year at a time."""
+    table = tables.merge_feed_into(spark, _c(spark, root), RETURNS, shared_dir(spark, "return-latest"))
+    return tables.table_view(table, RETURNS)
 
 
 def customer_history_scd2(spark: SparkSession, root: str) -> DataFrame:

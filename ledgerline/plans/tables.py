@@ -21,7 +21,12 @@ TABLE_VALUES = {
 
 
 def merge_feed_into(
-    spark: SparkSession, c: Commerce, contract: FeedContract, path: str, batches_by: str | None = "year"
+    spark: SparkSession,
+    c: Commerce,
+    contract: FeedContract,
+    path: str,
+    batches_by: str | None = "year",
+    count_as: str | None = None,
 ) -> SnapshotTable:
     """Merge a feed's accepted rows into the table at ``path``, batch by batch in load order.
 
@@ -32,16 +37,16 @@ def merge_feed_into(
     rows = normalised_arrivals(c, contract)
     cols = [contract.key, *TABLE_VALUES[contract.feed], *ARRIVAL_ORDER]
     if batches_by is None:
-        merge_latest(table, rows, contract.key, ARRIVAL_ORDER, cols)
+        merge_latest(table, rows, contract.key, ARRIVAL_ORDER, cols, count_as=count_as)
         return table
     tagged = rows.withColumn("_load_year", F.year(utc_date(F.col("loaded_at"))))
     years = [r[0] for r in tagged.select("_load_year").distinct().orderBy("_load_year").collect()]
     for y in years:
-        merge_latest(table, tagged.where(F.col("_load_year") == y), contract.key, ARRIVAL_ORDER, cols)
+        merge_latest(table, tagged.where(F.col("_load_year") == y), contract.key, ARRIVAL_ORDER, cols, count_as=count_as)
     return table
 
 
-def table_view(table: SnapshotTable, contract: FeedContract) -> DataFrame:
+def table_view(table: SnapshotTable, contract: FeedContract, extra: tuple[str, ...] = ()) -> DataFrame:
     """The table's current rows with ``updated_at`` (the chosen row's load time)."""
     df = table.read()
-    return df.select(contract.key, *TABLE_VALUES[contract.feed], F.col("loaded_at").alias("updated_at"))
+    return df.select(contract.key, *TABLE_VALUES[contract.feed], F.col("loaded_at").alias("updated_at"), *extra)
