@@ -49,11 +49,12 @@ def history(
     order: Sequence[str],
     values: Sequence[str],
     valid_from: str = "loaded_at",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Validity intervals per key: version, values, valid_from, valid_to, is_current.
 
     The window here runs over version-opening rows only, which change far less
-    often than rows arrive.
+    often than rows arrive. ``carry`` keeps more columns of each opening row.
     """
     opened = changes(df, key, order, values)
     w = Window.partitionBy(key).orderBy(*[F.col(c).asc() for c in order])
@@ -63,6 +64,7 @@ def history(
         *values,
         F.col(valid_from).alias("valid_from"),
         F.lead(valid_from).over(w).alias("valid_to"),
+        *carry,
     )
     return out.withColumn("is_current", F.col("valid_to").isNull())
 

@@ -342,8 +342,9 @@ def return_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_history_scd2(spark: SparkSession, root: str) -> DataFrame:
-    """Customer profile versions with validity intervals."""
-    return versions.customer_history_scd2(_c(spark, root))
+    """Customer profile versions, merged one load year at a time into a fresh history table."""
+    table = versions.customer_history_table(_c(spark, root), shared_dir(spark, "customer-history"))
+    return table.read().select(*versions.HISTORY_COLUMNS)
 
 
 def order_status_transitions(spark: SparkSession, root: str) -> DataFrame:
