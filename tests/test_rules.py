@@ -108,3 +108,16 @@ def test_utc_date_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == dt.date(2024, 1, 1)
+
+
+def test_equal_spend_ranks_by_customer_id_code_point(spark):
+    from ledgerline.plans import summaries
+
+    # Made-up customers with equal spend; 'C10' sorts before 'C2' by code point.
+    customers = [("C2", "2023-01-01", "Ghana", "gold", "a@example.com"),
+                 ("C10", "2023-01-01", "Ghana", "gold", "b@example.com")]
+    orders = [("A", "C2", "2024-01-01", "s", "10.00", "0"), ("B", "C10", "2024-01-02", "s", "10.00", "0")]
+    lines = [("IA", "A", "P1", "1", "10.00", "x"), ("IB", "B", "P1", "1", "10.00", "x")]
+    c = Commerce(spark, "", golden.golden_feeds(spark, customers=customers, orders=orders, lines=lines, returns=[]))
+    ranks = {r["customer_id"]: r["country_rank"] for r in summaries.customer_lifetime_rankings(c.order_view).collect()}
+    assert ranks == {"C10": 1, "C2": 2}
