@@ -18,7 +18,8 @@ that report, with the gated outputs' would-be counts marked unwritten.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.contracts import CUSTOMERS, ORDER_LINES, ORDERS, RETURNS
@@ -70,8 +71,11 @@ def run_batch_job(spark: SparkSession, feeds: Commerce, output_root: str, enforc
     out = output_root.rstrip("/")
     report: list[tuple[str, int, bool]] = []
 
-    def csv_count(path: str) -> int:
-        return spark.read.option("header", True).csv(path).count()
+    def write_counted(df: DataFrame, writer, path: str) -> int:
+        """Write ``df`` and count its rows in the same pass, with an observation."""
+        seen = Observation()
+        writer(df.observe(seen, F.count(F.lit(1)).alias("rows")), path)
+        return int(seen.get["rows"])
 
     diagnostics = {
         "rejected/orders": (feeds.quarantine(ORDERS), write_quarantine),
@@ -82,8 +86,7 @@ def run_batch_job(spark: SparkSession, feeds: Commerce, output_root: str, enforc
         "rejected/negative_net_amount": (feeds.negative_net.select(*FACT_COLUMNS), write_quarantine),
     }
     for name, (df, writer) in diagnostics.items():
-        writer(df, f"{out}/{name}")
-        report.append((name, csv_count(f"{out}/{name}"), True))
+        report.append((name, write_counted(df, writer, f"{out}/{name}"), True))
 
     fact = feeds.fact.select(*FACT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -107,6 +110,5 @@ def run_batch_job(spark: SparkSession, feeds: Commerce, output_root: str, enforc
     published = read_published_fact(spark, f"{out}/{FACT_OUTPUT}")
     report.append((FACT_OUTPUT, published.count(), True))
     for name, df in summary_frames(published, feeds.clean_returns).items():
-        write_csv(df, f"{out}/{name}")
-        report.append((name, csv_count(f"{out}/{name}"), True))
+        report.append((name, write_counted(df, write_csv, f"{out}/{name}"), True))
     return spark.createDataFrame(report, REPORT_SCHEMA)
