@@ -9,6 +9,7 @@ for validation.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,13 +99,17 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     The folder comes from the session's ``spark.checkpoint.dir`` setting (or
     the checkpoint directory set on the SparkContext), which on a cluster names
     storage every executor can reach. Each call returns a new, unused path.
+    A session in local mode without either uses a folder in the machine's
+    temporary directory, the one disk all its tasks share; on a cluster the
+    setting is required.
     """
-    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    base = sc.getConf().get("spark.checkpoint.dir", None)
     if not base:
-        ckpt = spark.sparkContext.getCheckpointDir()
+        ckpt = sc.getCheckpointDir()
         base = ckpt.rsplit("/", 1)[0] if ckpt else None
+    if not base and sc.master.startswith("local"):
+        base = tempfile.mkdtemp(prefix="ledgerline-")
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; ledgerline needs a shared folder for its tables"
-        )
+        raise RuntimeError("spark.checkpoint.dir is not set; ledgerline needs a shared folder for its tables")
     return f"{base.rstrip('/')}/ledgerline/{purpose}-{uuid.uuid4().hex[:12]}"
