@@ -18,8 +18,7 @@ that report, with the gated outputs' would-be counts marked unwritten.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ledgerline.contracts import CUSTOMERS, ORDER_LINES, ORDERS, RETURNS
@@ -72,10 +71,9 @@ def run_batch_job(spark: SparkSession, feeds: Commerce, output_root: str, enforc
     report: list[tuple[str, int, bool]] = []
 
     def write_counted(df: DataFrame, writer, path: str) -> int:
-        """Write ``df`` and count its rows in the same pass, with an observation."""
-        seen = Observation()
-        writer(df.observe(seen, F.count(F.lit(1)).alias("rows")), path)
-        return int(seen.get["rows"])
+        """Write ``df``, then count the rows that were written by reading them back."""
+        writer(df, path)
+        return spark.read.option("header", True).csv(path).count()
 
     diagnostics = {
         "rejected/orders": (feeds.quarantine(ORDERS), write_quarantine),
