@@ -4,7 +4,8 @@ Order of work, so that a failed run still explains itself:
 
 1. the four quarantines, the orphaned lines and the negative-net rows are
    written (diagnostics, always);
-2. the fact is persisted and the publication gate evaluated in one pass;
+2. the publication gate is evaluated in one pass over the fact, which, like the
+   negative-net rows, is a filter of the joined item rows persisted once;
 3. only if the gate passes, the fact is published as Parquet partitioned by
    order year and month, and the seven summaries are computed from the
    published copy (partition-pruned, column-pruned reads) and written.
@@ -24,7 +25,7 @@ from pyspark.sql import types as T
 from ledgerline.contracts import CUSTOMERS, ORDER_LINES, ORDERS, RETURNS
 from ledgerline.operators import quality
 from ledgerline.plans import summaries
-from ledgerline.plans.commerce import FACT_COLUMNS, Commerce, order_view_from
+from ledgerline.plans.commerce import FACT_COLUMNS, Commerce, order_view_from, split_by_net
 from ledgerline.sinks.writers import write_csv, write_partitioned_parquet, write_quarantine
 
 REPORT_SCHEMA = T.StructType(
@@ -75,19 +76,21 @@ def run_batch_job(spark: SparkSession, feeds: Commerce, output_root: str, enforc
         writer(df, path)
         return spark.read.option("header", True).csv(path).count()
 
+    # The joined item rows feed both the suspicious output and the fact, so the
+    # joins run once; the copy lives on executors until the fact is published.
+    joined = feeds.joined_items.select(*FACT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    fact, negative = split_by_net(joined)
     diagnostics = {
         "rejected/orders": (feeds.quarantine(ORDERS), write_quarantine),
         "rejected/order_items": (feeds.quarantine(ORDER_LINES), write_quarantine),
         "rejected/customers": (feeds.quarantine(CUSTOMERS), write_quarantine),
         "rejected/returns": (feeds.quarantine(RETURNS), write_quarantine),
         "orphaned_order_items": (feeds.orphaned_lines, write_csv),
-        "rejected/negative_net_amount": (feeds.negative_net.select(*FACT_COLUMNS), write_quarantine),
+        "rejected/negative_net_amount": (negative, write_quarantine),
     }
-    for name, (df, writer) in diagnostics.items():
-        report.append((name, write_counted(df, writer, f"{out}/{name}"), True))
-
-    fact = feeds.fact.select(*FACT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        for name, (df, writer) in diagnostics.items():
+            report.append((name, write_counted(df, writer, f"{out}/{name}"), True))
         checks = quality.fact_gate_checks()
         gate = quality.gate_report(fact, checks).first()
         if not gate["passed"]:
@@ -103,7 +106,7 @@ def run_batch_job(spark: SparkSession, feeds: Commerce, output_root: str, enforc
             return frame
         write_partitioned_parquet(fact, f"{out}/{FACT_OUTPUT}")
     finally:
-        fact.unpersist()
+        joined.unpersist()
 
     published = read_published_fact(spark, f"{out}/{FACT_OUTPUT}")
     report.append((FACT_OUTPUT, published.count(), True))
