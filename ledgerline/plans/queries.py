@@ -165,6 +165,11 @@ def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
     return audits.feed_freshness(_c(spark, root))
 
 
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """How late accepted order and return rows land, per event month and lag bucket."""
+    return audits.late_arrival_report(_c(spark, root))
+
+
 def daily_load_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per feed and load day: files, rows and the share quarantined."""
     return audits.daily_load_audit(_c(spark, root))
