@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.money import ratio, round_money
 from ledgerline.functions.text import fold, label_key
-from ledgerline.operators.measures import incidence_rate, share_of_total
+from ledgerline.operators.measures import incidence_rate
 from ledgerline.operators.relations import join_null_safe
 from ledgerline.operators.sequence import materialise, positions, previous_row
 from ledgerline.plans import summaries
@@ -287,7 +287,8 @@ def purchase_sessions(c: Commerce, gap_days: int = 30) -> DataFrame:
     )
 
 
-def monthly_rollup_level(gid: F.Column) -> F.Column:
+def rollup_level(gid: F.Column) -> F.Column:
+    """The rollup level of a row from its grouping id over (country, customer_tier)."""
     return F.when(gid == 0, "country_tier").when(gid == 1, "country").otherwise("total")
 
 
@@ -298,7 +299,7 @@ def revenue_rollup_country_tier(c: Commerce) -> DataFrame:
         round_money(F.sum("net_amount")).alias("net_revenue"),
         F.grouping_id().alias("_gid"),
     )
-    return out.select(monthly_rollup_level(F.col("_gid")).alias("level"), "country", "customer_tier", "orders", "net_revenue")
+    return out.select(rollup_level(F.col("_gid")).alias("level"), "country", "customer_tier", "orders", "net_revenue")
 
 
 def order_status_by_month(c: Commerce, latest: DataFrame) -> DataFrame:
