@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.sequence import materialise
+
 #: A lookup table of at most this many narrow rows is sent to every executor.
 BROADCAST_ROWS = 100_000
 #: Shares that a lookup key's rows are split into when the table is larger.
@@ -54,3 +56,63 @@ def pieces(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 22) -> Ite
         last = max(first + 1, int(np.searchsorted(at, at[first] + most_bytes, "right")) - 1)
         yield batch.slice(first, last - first)
         first = last
+
+
+#: Members of a group that are compared with each other in one go.
+BLOCK = 2048
+
+
+def in_blocks(index: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
+    """Deal out the rows of ``index`` that share their keys with others, so that all pairs can be compared.
+
+    Large groups are cut into blocks, and each row goes to every pair of blocks
+    that its own is in: (``low``, ``high``), with ``mine`` for its own. No task
+    holds more than two blocks of a group at once. Rows come sorted by group.
+    """
+    shared = materialise(index.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1"), "shared-keys")
+    blocks = F.ceil(F.col("_n") / BLOCK).cast("int")
+    rows = index.join(shared, list(keys)).withColumns({"_blocks": blocks, "mine": F.pmod(F.xxhash64(member), blocks).cast("int")})
+    rows = rows.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    rows = rows.withColumns({"low": F.least("mine", "_other"), "high": F.greatest("mine", "_other")}).drop("_n", "_blocks", "_other")
+    group = [*keys, "low", "high"]
+    return rows.repartition(*group).sortWithinPartitions(*group, "mine")
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables of whole groups from sorted batches, with the rows where groups begin, and the number of rows."""
+
+    def borders(table: pa.Table) -> np.ndarray:
+        new = np.zeros(table.num_rows - 1, bool)
+        for name in (*keys, "low", "high"):
+            values = table[name].to_numpy()
+            new |= values[1:] != values[:-1]
+        return np.concatenate([[0], np.flatnonzero(new) + 1, [table.num_rows]])
+
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([batch])
+        table = table if held is None else pa.concat_tables([held, table])
+        at = borders(table)
+        held = table.slice(at[-2])
+        if len(at) > 2:
+            yield table.slice(0, at[-2]), at[:-1]
+    if held is not None:
+        yield held, borders(held)
+
+
+def forest(near: np.ndarray) -> np.ndarray:
+    """Pairs that connect all that a symmetric matrix of links connects: one less than nodes, for each component."""
+    free, out = np.ones(len(near), bool), []
+    for root in np.flatnonzero(near.any(axis=1)).tolist():
+        if not free[root]:
+            continue
+        free[root], queue = False, [root]
+        while queue:
+            x = queue.pop()
+            found = np.flatnonzero(near[x] & free).tolist()
+            free[found] = False
+            queue += found
+            out += [(x, y) for y in found]
+    return np.array(out, np.int64).reshape(-1, 2)

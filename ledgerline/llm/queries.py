@@ -10,7 +10,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm.language import predict_languages
+from ledgerline.llm.caps import near_vectors
+from ledgerline.llm.language import in_fold, predict_languages
+from ledgerline.llm.maxent import score_texts
 from ledgerline.llm.mixing import plan_mix
 from ledgerline.llm.personal import report_personal
 from ledgerline.llm.pieces import digest_documents
@@ -64,3 +66,16 @@ def piece_codes(spark: SparkSession, root: str) -> DataFrame:
 def simhash_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document's fingerprint and its class of near duplicates."""
     return near_duplicates(spark.read.parquet(f"{root}/documents.parquet"))
+
+
+def vector_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's number of near duplicates, and its class of them."""
+    return near_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability under word counts and under the model, learned from six of seven documents."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    held = in_fold("doc_id", 7, 2)
+    scored = score_texts(docs, docs.where(~held))
+    return scored.select("doc_id", in_fold("doc_id", 7, 2).alias("held_out"), *scored.columns[1:])

@@ -18,13 +18,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import lookup
+from ledgerline.llm.common import forest, in_blocks, lookup, whole_groups
 from ledgerline.llm.graph import components
 from ledgerline.operators.sequence import materialise
 
-#: Fingerprints compared with each other in one go.
-BLOCK = 2048
-
 
 def fingerprint(text: str | None, shingle: int = 3) -> int:
     """The SimHash of a text's word shingles: each bit is that of more than half of their hashes.
@@ -72,91 +69,28 @@ def signatures() -> Column:
     return F.concat(variants((1 << 32) - 1, 0), variants(-(1 << 32), 32))
 
 
-def _spanning(prints: np.ndarray, split: int, most_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect what is connected by distances of at most ``most_bits``.
-
-    With ``split``, only links between the first ``split`` prints and the others count.
-    """
-    n = len(prints)
-    left, right = (np.arange(split), np.arange(split, n)) if split else (np.arange(n), np.arange(n))
-    near = np.bitwise_count(prints[left][:, None] ^ prints[right][None, :]) <= most_bits
-    a, b = np.nonzero(near)
-    a, b = left[a], right[b]
-    if len(a) <= 2 * n:
-        keep = a < b
-        return a[keep], b[keep]
-    # A breadth-first forest over the links.
-    neighbours = np.zeros((n, n), bool)
-    neighbours[a, b] = neighbours[b, a] = True
-    free, out = np.ones(n, bool), []
-    for root in range(n):
-        if not free[root]:
-            continue
-        free[root], queue = False, [root]
-        while queue:
-            x = queue.pop()
-            found = np.flatnonzero(neighbours[x] & free)
-            free[found] = False
-            queue += found.tolist()
-            out += [(x, y) for y in found.tolist()]
-    pairs = np.array(out, np.int64).reshape(-1, 2)
-    return pairs[:, 0], pairs[:, 1]
-
-
 def near_links(prints: DataFrame, most_bits: int = 3) -> DataFrame:
     """Links (a, b) between different values of ``print`` that connect all within ``most_bits`` bits, at most 3."""
     if not 0 <= most_bits <= 3:
-        raise ValueError("one left-out bit in two halves finds distances of up to 3 bits")
+        raise ValueError("one bit left out in one of two halves finds distances of up to 3 bits")
     index = prints.select("print", F.explode(signatures()).alias("s")).select("s.bit", "s.rest", "print")
-    shared = materialise(index.groupBy("bit", "rest").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared-signatures")
-    # Members of shared signatures, each with the pairs of blocks that it takes part in.
-    members = index.join(shared, ["bit", "rest"])
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    mine = F.pmod(F.xxhash64("print"), blocks).cast("int")
-    members = members.select("bit", "rest", "print", blocks.alias("blocks"), mine.alias("mine"))
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    members = members.select("bit", "rest", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"), "mine", "print")
-    group = ["bit", "rest", "low", "high"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: pa.Table | None = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
-            borders = _borders(table, group)
-            held = table.slice(borders[-2]) if len(borders) > 1 else None
-            yield from _links(table, borders[:-1], most_bits)
-        if held is not None:
-            yield from _links(held, _borders(held, group), most_bits)
-
-    dealt = members.repartition(*group).sortWithinPartitions(*group, "mine")
-    return dealt.mapInArrow(run, "a bigint, b bigint").distinct()
-
-
-def _borders(table: pa.Table, group: list[str]) -> np.ndarray:
-    """The rows where a new group begins, and the number of rows."""
-    new = np.zeros(max(0, table.num_rows - 1), bool)
-    for name in group:
-        values = table[name].to_numpy()
-        new |= values[1:] != values[:-1]
-    return np.concatenate([[0], np.flatnonzero(new) + 1, [table.num_rows]]) if table.num_rows else np.array([0])
-
-
-def _links(table: pa.Table, borders: np.ndarray, most_bits: int) -> Iterator[pa.RecordBatch]:
-    prints, low, high, mine = (table[c].to_numpy() for c in ("print", "low", "high", "mine"))
-    bits = prints.view(np.uint64)
-    first, size = borders[:-1], np.diff(borders)
-    # Most groups are pairs, which are compared at once.
-    pairs = first[(size == 2)]
-    pairs = pairs[np.bitwise_count(bits[pairs] ^ bits[pairs + 1]) <= most_bits]
-    a, b = [prints[pairs]], [prints[pairs + 1]]
-    for at, n in zip(first[size > 2], size[size > 2], strict=True):
-        split = int(np.count_nonzero(mine[at : at + n] == low[at])) if low[at] != high[at] else 0
-        if split == n or (low[at] != high[at] and not split):
-            continue
-        x, y = _spanning(bits[at : at + n], split, most_bits)
-        a.append(prints[at + x])
-        b.append(prints[at + y])
-    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+        for table, at in whole_groups(batches, ["bit", "rest"]):
+            prints, first, size = table["print"].to_numpy(), at[:-1], np.diff(at)
+            bits = prints.view(np.uint64)
+            # Most groups are pairs, which are compared all at once.
+            pairs = first[size == 2]
+            pairs = pairs[np.bitwise_count(bits[pairs] ^ bits[pairs + 1]) <= most_bits]
+            a, b = [prints[pairs]], [prints[pairs + 1]]
+            for start, n in zip(first[size > 2], size[size > 2], strict=True):
+                own = bits[start : start + n]
+                links = start + forest(np.bitwise_count(own[:, None] ^ own[None, :]) <= most_bits)
+                a.append(prints[links[:, 0]])
+                b.append(prints[links[:, 1]])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+
+    return in_blocks(index, ["bit", "rest"], "print").mapInArrow(run, "a bigint, b bigint").distinct()
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, most_bits: int = 3) -> DataFrame:
