@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +23,19 @@ from ledgerline.llm.graph import components
 from ledgerline.operators.sequence import materialise
 
 
+def cap_height(size: int, share: float) -> float:
+    """The least cosine with its direction in a cap that covers ``share`` of the sphere in ``size`` dimensions."""
+    cosines = np.linspace(1, -1, 200_001)
+    weight = np.cumsum((1 - cosines**2) ** ((max(size, 3) - 3) / 2))
+    return float(cosines[np.searchsorted(weight, share * weight[-1])])
+
+
 class CapFilters:
     """Filters for ``count`` unit vectors of ``size`` dimensions; each vector lies in about ``caps`` of them."""
 
     def __init__(self, size: int, count: int, caps: int = 60, seed: int = 5):
         share = 1 / max(count, 1000)  # of unrelated vectors in a cap
-        self.height = NormalDist().inv_cdf(1 - share) / math.sqrt(size)
+        self.height = cap_height(size, share)
         self.words = math.ceil(math.sqrt(caps / share))
         random = np.random.default_rng([seed, size])
         # A random rotation first, so that the halves don't depend on how dimensions are ordered.
