@@ -62,14 +62,17 @@ def pieces(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 22) -> Ite
 BLOCK = 2048
 
 
-def in_blocks(index: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
+def in_blocks(index: DataFrame, keys: Sequence[str], member: str, shared: DataFrame | None = None) -> DataFrame:
     """Deal out the rows of ``index`` that share their keys with others, so that all pairs can be compared.
 
     Large groups are cut into blocks, and each row goes to every pair of blocks
     that its own is in: (``low``, ``high``), with ``mine`` for its own. No task
     holds more than two blocks of a group at once. Rows come sorted by group.
+    ``shared`` has the keys to look at and their numbers of rows ``_n``, if
+    those are known already.
     """
-    shared = materialise(index.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1"), "shared-keys")
+    if shared is None:
+        shared = materialise(index.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1"), "shared-keys")
     blocks = F.ceil(F.col("_n") / BLOCK).cast("int")
     rows = index.join(shared, list(keys)).withColumns({"_blocks": blocks, "mine": F.pmod(F.xxhash64(member), blocks).cast("int")})
     rows = rows.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))

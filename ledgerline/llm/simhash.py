@@ -74,23 +74,24 @@ def near_links(prints: DataFrame, most_bits: int = 3) -> DataFrame:
     if not 0 <= most_bits <= 3:
         raise ValueError("one bit left out in one of two halves finds distances of up to 3 bits")
     index = prints.select("print", F.explode(signatures()).alias("s")).select("s.bit", "s.rest", "print")
+    # Where two fingerprints share a signature, the least and the greatest are both of them.
+    groups = index.groupBy("bit", "rest").agg(F.count(F.lit(1)).alias("_n"), F.min("print").alias("a"), F.max("print").alias("b"))
+    groups = materialise(groups.where("_n > 1"), "shared-signatures")
+    pairs = groups.where((F.col("_n") == 2) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= most_bits)).select("a", "b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, at in whole_groups(batches, ["bit", "rest"]):
-            prints, first, size = table["print"].to_numpy(), at[:-1], np.diff(at)
-            bits = prints.view(np.uint64)
-            # Most groups are pairs, which are compared all at once.
-            pairs = first[size == 2]
-            pairs = pairs[np.bitwise_count(bits[pairs] ^ bits[pairs + 1]) <= most_bits]
-            a, b = [prints[pairs]], [prints[pairs + 1]]
-            for start, n in zip(first[size > 2], size[size > 2], strict=True):
-                own = bits[start : start + n]
+            prints, a, b = table["print"].to_numpy(), [], []
+            for start, end in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
+                own = prints[start:end].view(np.uint64)
                 links = start + forest(np.bitwise_count(own[:, None] ^ own[None, :]) <= most_bits)
                 a.append(prints[links[:, 0]])
                 b.append(prints[links[:, 1]])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
 
-    return in_blocks(index, ["bit", "rest"], "print").mapInArrow(run, "a bigint, b bigint").distinct()
+    large = groups.where("_n > 2").select("bit", "rest", "_n")
+    linked = in_blocks(index, ["bit", "rest"], "print", large).mapInArrow(run, "a bigint, b bigint")
+    return pairs.union(linked).distinct()
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, most_bits: int = 3) -> DataFrame:
