@@ -26,10 +26,13 @@ def net_amount(total: Column, discount_pct: Column) -> Column:
 def ratio(numerator: Column, denominator: Column, places: int = 6) -> Column:
     """numerator / denominator rounded half-up to ``places``, as DOUBLE.
 
-    Integer counts are divided as decimals so that rounding is exact. A zero
-    or NULL denominator gives NULL.
+    The quotient is rounded once, by whole-number division. A zero or NULL
+    denominator gives NULL.
     """
 
-    num = numerator.cast("decimal(28,2)")
-    den = denominator.cast("decimal(28,2)")
-    return F.round(F.try_divide(num, den), places).cast("double")
+    cents = lambda c: (c.cast("decimal(20,2)") * 100).cast("decimal(22,0)")
+    num, den = cents(numerator), F.abs(cents(denominator))
+    twice = F.abs(num) * F.lit(2 * 10**places).cast("decimal(10,0)") + den
+    units = F.call_function("div", twice, F.nullif(den * 2, F.lit(0).cast("decimal(22,0)")))
+    sign = F.when((num < 0) != (denominator < 0), -1).otherwise(1)
+    return sign * units / F.lit(float(10**places))

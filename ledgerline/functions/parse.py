@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 # day-first with slashes. Four-digit years and two-digit months and days only.
 DATE_LAYOUTS = (
     (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
-    (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$", "dd/MM/yyyy"),
+    (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z", "dd/MM/yyyy"),
 )
 
 # A plain decimal number: optional sign, digits, optionally a point and digits.
 # NaN, Infinity, exponents, thousands separators and currency signs never match.
-DECIMAL_TEXT = r"^[+-]?[0-9]+([.][0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+([.][0-9]+)?\z"
 
 # A whole number: optional sign and digits, optionally a point and only zeros.
-WHOLE_TEXT = r"^[+-]?[0-9]+([.]0+)?$"
+WHOLE_TEXT = r"^[+-]?[0-9]+([.]0+)?\z"
 
 
 def blank(c: Column) -> Column:

@@ -8,6 +8,7 @@ exactly one side without a join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -47,9 +48,11 @@ def accepted(raw: DataFrame, contract: FeedContract) -> DataFrame:
     return with_reasons(raw, contract).where(F.size(REASONS) == 0).select(*cols)
 
 
-def typed(accepted_rows: DataFrame, contract: FeedContract, keep_landing: bool = False) -> DataFrame:
-    """Accepted rows with numbers typed; dates remain text until normalised."""
-    extra = [c for c in LANDING_COLUMNS if keep_landing and c in accepted_rows.columns]
+def typed(
+    accepted_rows: DataFrame, contract: FeedContract, keep_landing: bool = False, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Accepted rows with numbers typed, and the columns ``carry``; dates remain text until normalised."""
+    extra = [c for c in LANDING_COLUMNS if keep_landing and c in accepted_rows.columns] + list(carry)
     return accepted_rows.select(*contract.typed_columns(), *extra)
 
 

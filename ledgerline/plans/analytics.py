@@ -402,10 +402,10 @@ def top_products_by_category(c: Commerce, k: int = 5) -> DataFrame:
     sales = c.fact.where(F.col("product_id").isNotNull()).groupBy("category", "product_id").agg(
         round_money(F.sum("line_item_amount")).alias("revenue"),
         F.sum("quantity").cast("bigint").alias("units"),
-        F.count_distinct("order_id").alias("orders"),
     )
     w = Window.partitionBy("category").orderBy(F.col("revenue").desc_nulls_last(), F.col("product_id").asc())
-    return sales.withColumn("product_rank", F.row_number().over(w)).where(F.col("product_rank") <= k)
+    ranked = sales.withColumn("product_rank", F.row_number().over(w)).where(F.col("product_rank") <= k)
+    return ranked.select("category", "product_rank", "product_id", "revenue", "units")
 
 
 def discount_band_revenue(c: Commerce) -> DataFrame:
@@ -423,10 +423,12 @@ def discount_band_revenue(c: Commerce) -> DataFrame:
 
 
 def unmatched_returns(c: Commerce) -> DataFrame:
-    """Clean returns whose order is not in the fact, which refund reports ignore."""
-    return c.clean_returns.join(c.order_view.select("order_id"), "order_id", "left_anti").select(
-        *c.clean_returns.columns
-    )
+    """Clean returns whose order is not in the fact, which refund reports ignore, and why it isn't."""
+    columns = c.clean_returns.columns
+    unmatched = c.clean_returns.join(c.order_view.select("order_id"), "order_id", "left_anti")
+    known = c.clean_orders.select("order_id").distinct().withColumn("_known", F.lit(True))
+    cause = F.when(F.col("_known"), "order_not_in_fact").otherwise("unknown_order")
+    return unmatched.join(known, "order_id", "left").select(*columns, cause.alias("cause"))
 
 
 def order_total_line_mismatch(c: Commerce, shipping_fee: str = "4.99") -> DataFrame:
@@ -442,17 +444,24 @@ def order_total_line_mismatch(c: Commerce, shipping_fee: str = "4.99") -> DataFr
 def weekly_revenue_moving_average(c: Commerce, weeks: int = 4) -> DataFrame:
     """Weekly net revenue (weeks from Monday) with a trailing ``weeks``-week moving average.
 
-    The moving average is the mean over the current week and the previous
-    ``weeks - 1`` calendar weeks, counting weeks without orders as zero. The
-    window runs over one row per week, bounded by the time span of the data.
+    Every week from the first to the last with orders has a row. The moving
+    average is the mean over the current week and up to ``weeks - 1`` before it.
+    The window runs over one row per week, bounded by the time span of the data.
     """
     ov = c.order_view.where(F.col("order_date").isNotNull())
     weekly = ov.groupBy(F.date_trunc("week", "order_date").cast("date").alias("week_start")).agg(
         F.count(F.lit(1)).alias("orders"), round_money(F.sum("net_amount")).alias("net_revenue")
     )
-    w = Window.orderBy(F.unix_date("week_start")).rangeBetween(-7 * (weeks - 1), 0)
-    total = F.sum("net_revenue").over(w)
-    return weekly.withColumn("moving_avg_net_revenue", round_money(total / F.lit(weeks)))
+    span = weekly.agg(F.min("week_start").alias("first"), F.max("week_start").alias("last")).where("first IS NOT NULL")
+    every = span.select(F.explode(F.expr("sequence(first, last, interval 7 days)")).alias("week_start"))
+    weekly = every.join(weekly, "week_start", "left").select(
+        "week_start",
+        F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+        F.coalesce("net_revenue", F.lit(0)).cast("decimal(18,2)").alias("net_revenue"),
+    )
+    w = Window.orderBy("week_start").rowsBetween(-(weeks - 1), 0)
+    mean = F.sum("net_revenue").over(w) / F.count(F.lit(1)).over(w)
+    return weekly.withColumn("moving_avg_4w", round_money(mean))
 
 
 def cumulative_refund_anomalies(c: Commerce, latest_returns: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def run_batch_job(spark: SparkSession, feeds: Commerce, output_root: str, enforc
     def write_counted(df: DataFrame, writer, path: str) -> int:
         """Write ``df``, then count the rows that were written by reading them back."""
         writer(df, path)
-        return spark.read.option("header", True).csv(path).count()
+        return spark.read.option("header", True).option("multiLine", True).csv(path).count()
 
     # The joined item rows feed both the suspicious output and the fact, so the
     # joins run once; the copy lives on executors until the fact is published.

@@ -88,7 +88,7 @@ def tier_migrations(c: Commerce) -> DataFrame:
     hist = versions.history(rows, "customer_id", ARRIVAL_ORDER, CUSTOMER_VALUES)
     moved = versions.changes(hist, "customer_id", ["version"], ["customer_tier"]).where(~F.col("_first"))
     return moved.groupBy(F.col("_prev_customer_tier").alias("from_tier"), F.col("customer_tier").alias("to_tier")).agg(
-        F.count_distinct("customer_id").alias("customers"), F.count(F.lit(1)).alias("migrations")
+        F.count(F.lit(1)).alias("transitions"), F.count_distinct("customer_id").alias("customers")
     )
 
 

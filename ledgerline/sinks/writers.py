@@ -32,12 +32,7 @@ def write_partitioned_parquet(df: DataFrame, path: str, partition_by=FACT_PARTIT
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with ``df`` as CSV part files with a header."""
-    df.write.mode("overwrite").option("header", True).csv(path)
-
-
-def write_quarantine(df: DataFrame, path: str) -> None:
-    """Like :func:`write_csv`, but values are written untrimmed."""
+    """Replace ``path`` with ``df`` as CSV part files with a header; values keep their spaces."""
     (
         df.write.mode("overwrite")
         .option("header", True)
@@ -45,3 +40,7 @@ def write_quarantine(df: DataFrame, path: str) -> None:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+
+
+#: Rejected rows are written like any others.
+write_quarantine = write_csv

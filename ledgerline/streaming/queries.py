@@ -34,7 +34,7 @@ def stream_order_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Order rows of the stream with repeated records dropped, first arrivals kept."""
     out, ckpt = _dirs(spark, "stream-order-dedup")
     jobs.stream_order_dedup(jobs.read_feed_stream(spark, root, ORDERS), out, ckpt)
-    return spark.read.parquet(f"{out}/kept").drop("batch_id", "_record")
+    return spark.read.parquet(f"{out}/kept").select(*ORDERS.names, "source_file", "source_line", "loaded_at")
 
 
 def stream_daily_net_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -50,7 +50,7 @@ def stream_refund_alerts(spark: SparkSession, root: str) -> DataFrame:
     jobs.stream_refund_alerts(
         jobs.read_feed_stream(spark, root, ORDERS), jobs.read_feed_stream(spark, root, RETURNS), out, ckpt
     )
-    return spark.read.parquet(f"{out}/alerts")
+    return jobs.refund_alerts_result(spark, out)
 
 
 def stream_feed_quality_metrics(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,6 @@ def test_tier_migrations_match_history(spark):
         if cid == cid2 and v2 == v + 1 and tier != tier2:
             moves[(tier, tier2)] += 1
             movers.setdefault((tier, tier2), set()).add(cid)
-    got = {(r["from_tier"], r["to_tier"]): (r["customers"], r["migrations"]) for r in versions.tier_migrations(c).collect()}
+    got = {(r["from_tier"], r["to_tier"]): (r["customers"], r["transitions"]) for r in versions.tier_migrations(c).collect()}
     assert got == {k: (len(movers[k]), n) for k, n in moves.items()}
     assert got
