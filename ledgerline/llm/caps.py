@@ -33,7 +33,7 @@ def cap_height(size: int, share: float) -> float:
 class CapFilters:
     """Filters for ``count`` unit vectors of ``size`` dimensions; each vector lies in about ``caps`` of them."""
 
-    def __init__(self, size: int, count: int, caps: int = 60, seed: int = 5):
+    def __init__(self, size: int, count: int, caps: int = 40, seed: int = 5):
         share = 1 / max(count, 1000)  # of unrelated vectors in a cap
         self.height = cap_height(size, share)
         self.words = math.ceil(math.sqrt(caps / share))
@@ -131,7 +131,9 @@ def near_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding"
     Equal vectors are grouped before and count as many. ``key`` must be an
     integer; repeated keys are separate vectors, and share a component.
     """
-    kind = "array<double>"
+    # Single-precision components travel as such; the cosines are computed in double precision.
+    kind = rows.schema[vector].dataType.simpleString()
+    kind = kind if kind == "array<float>" else "array<double>"
     whole = rows.select(F.col(key).alias("id"), F.col(vector).cast(kind).alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     sound = F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))
