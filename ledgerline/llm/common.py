@@ -37,6 +37,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: str)
     return joined.drop(*[f"_key_{k}" for k in keys], "_share", "_table_share")
 
 
+def join_counted(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` with ``table``, which has one row per key and in ``n`` how many of ``rows`` hold it.
+
+    Keys that over a thousandth of all rows hold are fewer than a thousand, so
+    they are sent to every executor; only the others' rows are dealt out by key.
+    ``table`` should be written already. The result keeps ``n``.
+    """
+    total = table.agg(F.sum("n")).first()[0] or 0
+    frequent = F.broadcast(table.where(F.col("n") * 1000 > total))
+    others = rows.join(frequent, key, "left_anti").join(table.where(F.col("n") * 1000 <= total), key)
+    return rows.join(frequent, key).unionByName(others)
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts on end, and each text's first offset, plus the end; NULL is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -62,19 +75,19 @@ def pieces(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 22) -> Ite
 BLOCK = 2048
 
 
-def in_blocks(index: DataFrame, keys: Sequence[str], member: str, shared: DataFrame | None = None) -> DataFrame:
+def in_blocks(index: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
     """Deal out the rows of ``index`` that share their keys with others, so that all pairs can be compared.
 
     Large groups are cut into blocks, and each row goes to every pair of blocks
     that its own is in: (``low``, ``high``), with ``mine`` for its own. No task
     holds more than two blocks of a group at once. Rows come sorted by group.
-    ``shared`` has the keys to look at and their numbers of rows ``_n``, if
-    those are known already.
+    If ``index`` has a column ``_n``, that is each group's number of rows.
     """
-    if shared is None:
+    if "_n" not in index.columns:
         shared = materialise(index.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1"), "shared-keys")
+        index = index.join(shared, list(keys))
     blocks = F.ceil(F.col("_n") / BLOCK).cast("int")
-    rows = index.join(shared, list(keys)).withColumns({"_blocks": blocks, "mine": F.pmod(F.xxhash64(member), blocks).cast("int")})
+    rows = index.withColumns({"_blocks": blocks, "mine": F.pmod(F.xxhash64(member), blocks).cast("int")})
     rows = rows.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
     rows = rows.withColumns({"low": F.least("mine", "_other"), "high": F.greatest("mine", "_other")}).drop("_n", "_blocks", "_other")
     group = [*keys, "low", "high"]

@@ -15,10 +15,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import forest, in_blocks, lookup, whole_groups
+from ledgerline.llm.common import forest, in_blocks, join_counted, whole_groups
 from ledgerline.llm.graph import components
 from ledgerline.operators.sequence import materialise
 
@@ -59,28 +59,27 @@ def fingerprints(docs: DataFrame, key: str, text: str, shingle: int) -> DataFram
 
 
 def signatures() -> Column:
-    """All 64 signatures of ``print``: the number of the bit left out, and the rest of its half."""
+    """All 64 signatures of ``print``: the number of the bit left out, above the rest of the half that it is in."""
 
-    def variants(half: int, low: int) -> Column:
-        bit = lambda i: F.call_function("shiftleft", F.lit(1).cast("bigint"), i)
-        rest = lambda i: F.col("print").bitwiseAND(F.lit(half)).bitwiseAND(F.bitwise_not(bit(i)))
-        return F.transform(F.sequence(F.lit(low), F.lit(low + 31)), lambda i: F.struct(i.alias("bit"), rest(i).alias("rest")))
+    def variants(half: Column, low: int) -> Column:
+        bit = lambda i: F.call_function("shiftleft", F.lit(1).cast("bigint"), i - low)
+        number = lambda i: F.shiftleft(i.cast("bigint"), 32)
+        return F.transform(F.sequence(F.lit(low), F.lit(low + 31)), lambda i: half.bitwiseAND(F.bitwise_not(bit(i))).bitwiseOR(number(i)))
 
-    return F.concat(variants((1 << 32) - 1, 0), variants(-(1 << 32), 32))
+    return F.concat(variants(F.col("print").bitwiseAND(F.lit((1 << 32) - 1)), 0), variants(F.shiftrightunsigned("print", 32), 32))
 
 
 def near_links(prints: DataFrame, most_bits: int = 3) -> DataFrame:
     """Links (a, b) between different values of ``print`` that connect all within ``most_bits`` bits, at most 3."""
     if not 0 <= most_bits <= 3:
         raise ValueError("one bit left out in one of two halves finds distances of up to 3 bits")
-    index = prints.select("print", F.explode(signatures()).alias("s")).select("s.bit", "s.rest", "print")
-    # Where two fingerprints share a signature, the least and the greatest are both of them.
-    groups = index.groupBy("bit", "rest").agg(F.count(F.lit(1)).alias("_n"), F.min("print").alias("a"), F.max("print").alias("b"))
-    groups = materialise(groups.where("_n > 1"), "shared-signatures")
-    pairs = groups.where((F.col("_n") == 2) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= most_bits)).select("a", "b")
+    index = prints.select(F.explode(signatures()).alias("signature"), "print")
+    # The index is dealt out once; only the few signatures that fingerprints share go on.
+    counted = index.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("signature")))
+    shared = materialise(counted.where("_n > 1"), "shared-signatures")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, at in whole_groups(batches, ["bit", "rest"]):
+        for table, at in whole_groups(batches, ["signature"]):
             prints, a, b = table["print"].to_numpy(), [], []
             for start, end in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
                 own = prints[start:end].view(np.uint64)
@@ -89,9 +88,7 @@ def near_links(prints: DataFrame, most_bits: int = 3) -> DataFrame:
                 b.append(prints[links[:, 1]])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
 
-    large = groups.where("_n > 2").select("bit", "rest", "_n")
-    linked = in_blocks(index, ["bit", "rest"], "print", large).mapInArrow(run, "a bigint, b bigint")
-    return pairs.union(linked).distinct()
+    return in_blocks(shared, ["signature"], "print").mapInArrow(run, "a bigint, b bigint").distinct()
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, most_bits: int = 3) -> DataFrame:
@@ -102,10 +99,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     others; so are repeated rows. An empty table gives an empty result.
     """
     rows = materialise(fingerprints(docs, key, text, shingle), "fingerprints")
-    copies = materialise(rows.groupBy("print").agg(F.min("id").alias("least")), "distinct-fingerprints")
-    roots = components(near_links(copies, most_bits))
-    named = copies.join(roots.withColumnRenamed("node", "print"), "print", "left").select("print", "least", F.coalesce("root", "print").alias("root"))
-    least = named.groupBy("root").agg(F.min("least").alias("component"))
-    named = materialise(named.join(least, "root").select("print", "component"), "fingerprint-components")
-    found = lookup(rows, named, ["print"], spread="id")
+    copies = materialise(rows.groupBy("print").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("n")), "distinct-fingerprints")
+    roots = components(materialise(near_links(copies, most_bits), "near-fingerprints"))
+    linked = materialise(copies.join(roots.withColumnRenamed("node", "print"), "print"), "linked-fingerprints")
+    classes = materialise(linked.groupBy("root").agg(F.min("least").alias("component"), F.count(F.lit(1)).alias("n")), "fingerprint-classes")
+    named = join_counted(linked.select("root", "print", F.col("n").alias("rows")), classes, "root").select("print", "component", F.col("rows").alias("n"))
+    alone = copies.join(linked, "print", "left_anti").select("print", F.col("least").alias("component"), "n")
+    found = join_counted(rows, materialise(named.union(alone), "fingerprint-components"), "print")
     return found.select(F.col("id").alias(key), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id"))
