@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import fold
-from ledgerline.operators.graph import components
+from ledgerline.operators.graph import entity_components
 from ledgerline.plans.commerce import Commerce
 
 
@@ -18,7 +18,7 @@ def customer_identity_resolution(c: Commerce) -> DataFrame:
     """
     customers = c.clean_customers.select("customer_id", fold(F.col("email")).alias("email_key"))
     links = customers.where(F.col("email_key").isNotNull() & (F.col("email_key") != ""))
-    labels = components(customers.select("customer_id"), links, "customer_id", "email_key")
+    labels = entity_components(customers.select("customer_id"), links, "customer_id", "email_key")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "component").select(
         "customer_id", F.col("component").alias("person_id"), "group_size"

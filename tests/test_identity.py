@@ -60,3 +60,13 @@ def test_chains_link_transitively(spark):
     c = Commerce(spark, "", golden.golden_feeds(spark, customers=customers))
     got = {r[0]: (r[1], r[2]) for r in customer_identity_resolution(c).collect()}
     assert got == {"CA": ("CA", 3), "CB": ("CA", 3), "CC": ("CA", 3), "CD": ("CD", 1), "CE": ("CE", 1)}
+
+
+def test_long_chains_resolve(spark):
+    from ledgerline.operators.graph import entity_components
+
+    # Made-up customers: each shares one address with the next.
+    links = [(f"C{i:04d}", f"m{j}") for i in range(301) for j in (i, i + 1)]
+    rows = spark.createDataFrame([*links, ("D1", "other")], "customer_id string, email_key string")
+    found = {r[0]: r[1] for r in entity_components(rows, rows, "customer_id", "email_key").collect()}
+    assert found == {c: "C0000" for c, _ in links} | {"D1": "D1"}
