@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.money import round_money
 from ledgerline.functions.text import label_key
 from ledgerline.operators.relations import join_null_safe
+from ledgerline.operators.sequence import materialise
 from ledgerline.plans.analytics import customer_rfm
 from ledgerline.plans.commerce import Commerce
 
@@ -112,47 +113,39 @@ def customer_segments(c: Commerce, k: int = 4, seed: int = 7, as_of: str = "2025
     )
 
 
-def net_revenue_forecast(c: Commerce, horizon: int = 3) -> DataFrame:
-    """Forecast the next ``horizon`` months of net revenue per country.
+def net_revenue_forecast(c: Commerce) -> DataFrame:
+    """Forecast the next quarter's monthly net revenue per country."""
+    return forecast_revenue(c.order_view)
 
-    Per country, a least-squares linear trend over its monthly history (fitted
-    from five sums, so one aggregate pass) plus the mean residual of the same
-    calendar month, starting after the country's latest month.
+
+def forecast_revenue(order_view: DataFrame, horizon: int = 3) -> DataFrame:
+    """Forecast net revenue per country for the ``horizon`` months after the latest month of any order.
+
+    Per country, a least-squares linear trend over its months since its first
+    order, those without orders counting as 0, plus the mean residual of the
+    same calendar month. Net revenue is never negative, nor is its forecast.
     """
-    ov = c.order_view.where(F.col("order_year").isNotNull())
-    monthly = ov.groupBy("country", "order_year", "order_month").agg(
-        F.sum("net_amount").cast("double").alias("y")
-    )
-    monthly = monthly.withColumn("t", (F.col("order_year") * 12 + F.col("order_month") - 1).cast("double"))
-    fit = monthly.groupBy("country").agg(
-        F.count(F.lit(1)).alias("history_months"),
-        F.sum("t").alias("st"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"),
-        F.sum(F.col("t") * F.col("y")).alias("sty"),
-        F.max("t").alias("t_last"),
-    )
-    den = F.col("history_months") * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when(den != 0, (F.col("history_months") * F.col("sty") - F.col("st") * F.col("sy")) / den).otherwise(0.0)
-    fit = fit.withColumn("slope", slope).withColumn(
-        "intercept", (F.col("sy") - F.col("slope") * F.col("st")) / F.col("history_months")
-    )
-    resid = (
-        join_null_safe(monthly, fit.select("country", "slope", "intercept"), ["country"])
-        .withColumn("_r", F.col("y") - (F.col("intercept") + F.col("slope") * F.col("t")))
-        .groupBy("country", "order_month")
-        .agg(F.avg("_r").alias("season"))
+    month = (F.col("order_year") * 12 + F.col("order_month") - 1).cast("int")
+    monthly = order_view.where(F.col("order_year").isNotNull()).groupBy("country", month.alias("month"))
+    monthly = materialise(monthly.agg(F.sum("net_amount").cast("double").alias("y")), "monthly-revenue")
+    latest = monthly.agg(F.max("month")).first()[0] or 0
+    span = monthly.groupBy("country").agg(F.min("month").alias("first"))
+    months = span.select("country", F.explode(F.sequence("first", F.lit(latest))).alias("month"))
+    # Months are numbered back from the latest one, which is 0.
+    history = join_null_safe(months, monthly, ["country", "month"], "left").select(
+        "country", (F.col("month") % 12).alias("season"), (F.col("month") - latest).cast("double").alias("t"), F.coalesce("y", F.lit(0.0)).alias("y")
     )
-    ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h")).withColumn(
-        "t_f", F.col("t_last") + F.col("h")
+    slope = F.coalesce(F.regr_slope("y", "t"), F.lit(0.0))
+    fit = history.groupBy("country").agg(
+        F.count(F.lit(1)).alias("history_months"), slope.alias("slope"), (F.avg("y") - slope * F.avg("t")).alias("intercept")
     )
-    ahead = ahead.withColumn("order_month", (F.col("t_f") % 12 + 1).cast("int"))
-    out = join_null_safe(ahead, resid, ["country", "order_month"], "left")
-    value = F.col("intercept") + F.col("slope") * F.col("t_f") + F.coalesce(F.col("season"), F.lit(0.0))
-    month = F.make_date((F.col("t_f") / 12).cast("int"), F.col("order_month"), F.lit(1))
-    return out.select(
+    trend = F.col("intercept") + F.col("slope") * F.col("t")
+    seasons = join_null_safe(history, fit, ["country"]).groupBy("country", "season").agg(F.avg(F.col("y") - trend).alias("usual"))
+    ahead = fit.withColumn("t", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumn("season", (F.col("t") + latest) % 12)
+    value = F.greatest(trend + F.coalesce("usual", F.lit(0.0)), F.lit(0.0))
+    return join_null_safe(ahead, seasons, ["country", "season"], "left").select(
         "country",
-        month.alias("forecast_month"),
+        F.make_date(F.floor((F.col("t") + latest) / 12).cast("int"), F.col("season") + 1, F.lit(1)).alias("forecast_month"),
         round_money(value.cast("decimal(20,4)")).alias("forecast_net_revenue"),
         F.col("slope").alias("trend_per_month"),
         "history_months",

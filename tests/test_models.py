@@ -48,9 +48,29 @@ def test_segments_cover_buyers(spark):
     assert {r[0] for r in seg.select("segment").distinct().collect()} <= {0, 1, 2, 3}
 
 
-def test_forecast_has_three_months_per_country(spark):
+def test_forecast_covers_the_next_quarter_of_every_country(spark):
     c = Commerce(spark, feed_root("sf0.01"))
-    fc = models.net_revenue_forecast(c)
-    countries = c.order_view.where(F.col("order_year").isNotNull()).select("country").distinct().count()
-    assert fc.count() == 3 * countries
-    assert fc.where(F.col("forecast_net_revenue").isNull()).count() == 0
+    found = models.net_revenue_forecast(c).collect()
+    dated = c.order_view.where(F.col("order_year").isNotNull())
+    assert len(found) == 3 * dated.select("country").distinct().count()
+    last = dated.agg(F.max(F.col("order_year") * 12 + F.col("order_month") - 1)).first()[0]
+    assert {r["forecast_month"].year * 12 + r["forecast_month"].month - 1 for r in found} == {last + 1, last + 2, last + 3}
+    assert all(r["forecast_net_revenue"] >= 0 for r in found)
+
+
+def test_forecast_follows_trend_and_season(spark):
+    # Made-up revenue: a trend with a higher December, a country without orders since its first month, and one that shrinks.
+    rows = []
+    for m in range(36):
+        year, month = 2021 + m // 12, m % 12 + 1
+        rows += [("up", year, month, 1000.0 + 10 * m + 500 * (month == 12)), ("down", year, month, max(0.0, 1000.0 - 30 * m))]
+    rows.append(("once", 2023, 1, 50.0))
+    view = spark.createDataFrame(rows, "country string, order_year int, order_month int, net_amount double")
+    # The last quarter is held back.
+    early = view.where("order_year < 2023 OR order_month < 10")
+    found = {(r["country"], r["forecast_month"].month): float(r["forecast_net_revenue"]) for r in models.forecast_revenue(early).collect()}
+    for month in (10, 11, 12):
+        actual = 1000 + 10 * (23 + month) + 500 * (month == 12)
+        assert abs(found["up", month] - actual) <= 0.1 * actual
+        assert found["down", month] <= 200 and 0 <= found["once", month] <= 50
+    assert models.forecast_revenue(view.where("false")).count() == 0
