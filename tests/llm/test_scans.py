@@ -52,6 +52,19 @@ def test_learned_selection_and_redaction(spark):
     assert fit_selector(empty).model is None and report_personal(empty).count() == 0
 
 
+def test_numbers_that_the_rules_miss_are_common(spark):
+    random.seed(6)
+    digits = lambda n: "".join(random.choices("23456789", k=n))
+    ways = ["({}) {}-{}", "{}-{}-{}", "{}.{}.{}", "1 ({}) {}-{}"]
+    missed = [f"you can reach us at {random.choice(ways).format(digits(3), digits(3), digits(4))} today" for _ in range(600)]
+    others = [f"built {random.choice(['2024-05-17 10:30', 'no' + digits(9) + 'x', digits(10), '2023-11-02'])} in stock" for _ in range(300)]
+    known = [f"you can reach us at +1 ({digits(3)}) {digits(3)}-{digits(4)} today" for _ in range(100)]
+    docs = spark.createDataFrame(list(enumerate(missed + others + known)), DOCS)
+    texts = {r["doc_id"]: r["text"] for r in redact(docs).collect()}
+    assert sum(texts[i] == "you can reach us at [NUMBER] today" for i in range(600)) >= 570
+    assert sum(texts[600 + i] == others[i] for i in range(300)) >= 297
+
+
 def test_secret_rules_and_random_tokens(spark):
     random.seed(4)
     texts = ["", None, 'PassWord : "abc.def=" TOKEN=x api_key==12345678', "AKIA" * 9, "f" * 3000, "token=" * 50 + "abcdef"]
