@@ -31,10 +31,15 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    found = near_duplicates(docs, shingle=3, most_bits=3)
-    kept = found.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of near duplicates: that with the smallest id, where NULL comes last.
+
+    Every row is a document of its own, also if its id is NULL or repeated.
+    """
+    rows = materialise(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    found = near_duplicates(rows, key="_row", shingle=3, most_bits=3).join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = found.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,9 +49,14 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as the sources' target weights ask for."""
-    copies = plan_mix(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    """Take each document as often as the sources' target weights ask for.
+
+    Documents are told apart by id, source and text together, so ids may be
+    NULL or repeated. Rows equal in all three are taken equally often.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "source", "text"))
+    copies = plan_mix(keyed, key="_key").groupBy("_key").agg(F.max("copies").alias("copies")).where("copies > 0")
+    return keyed.join(copies, "_key").withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
