@@ -2,10 +2,12 @@
 
 A filter is a direction, and holds the vectors within a cap around it. The
 directions are a product code: one random direction in each half of the space.
-So all filters whose cap a vector lies in are decoded from the scores of the
-two small codes, without trying every combination. Vectors that are close share
-some filters; within a filter all are compared exactly. The caps shrink as the
-table grows, so that few unrelated vectors share one.
+So the filters nearest to a vector are decoded from the scores of the two small
+codes, without trying every combination. Every vector lies in the same number
+of filters, so none is left with too few. Vectors that are close share some;
+within a filter all are compared exactly. The caps shrink as the table grows,
+so that few unrelated vectors share one, and each vector lies in more of them,
+so that close ones still share as many.
 """
 
 from __future__ import annotations
@@ -30,30 +32,48 @@ def cap_height(size: int, share: float) -> float:
     return float(cosines[np.searchsorted(weight, share * weight[-1])])
 
 
+def near_share(size: int, height: float, cosine: float) -> float:
+    """Of the caps of that height that hold a vector, the share that also holds one at ``cosine`` to it."""
+    cosine = min(cosine, 0.999)
+    own = np.linspace(height, 1, 2001)[:-1]
+    weight = (1 - own**2) ** ((max(size, 3) - 3) / 2)
+    across = np.linspace(-1, 1, 20_001)
+    tail = np.cumsum((1 - across**2) ** ((max(size - 1, 3) - 3) / 2))[::-1]
+    needed = (height - cosine * own) / np.sqrt((1 - cosine**2) * (1 - own**2))
+    return float((weight * np.interp(needed, across, tail / tail[0])).sum() / weight.sum())
+
+
 class CapFilters:
-    """Filters for ``count`` unit vectors of ``size`` dimensions; each vector lies in about ``caps`` of them."""
+    """Filters for ``count`` unit vectors of ``size`` dimensions; two at ``cosine`` share about ``shared`` of them."""
 
-    def __init__(self, size: int, count: int, caps: int = 40, seed: int = 5):
+    def __init__(self, size: int, count: int, cosine: float = 0.95, shared: int = 30, seed: int = 5):
         share = 1 / max(count, 1000)  # of unrelated vectors in a cap
-        self.height = cap_height(size, share)
-        self.words = math.ceil(math.sqrt(caps / share))
+        self.caps = math.ceil(shared / near_share(size, cap_height(size, share), cosine))
+        self.words = math.ceil(math.sqrt(self.caps / share))
         random = np.random.default_rng([seed, size])
         # A random rotation first, so that the halves don't depend on how dimensions are ordered.
         self.turn = np.linalg.qr(random.standard_normal((size, size)))[0]
         self.half = max(1, size // 2)
         codes = [random.standard_normal((self.words, n)) for n in (self.half, size - self.half)]
-        self.codes = [c / np.maximum(np.linalg.norm(c, axis=1, keepdims=True), 1e-12) / math.sqrt(2) for c in codes]
+        self.codes = [c / np.maximum(np.linalg.norm(c, axis=1, keepdims=True), 1e-12) for c in codes]
+        # The best pairs by rank: one at ranks i and j is outdone by (i + 1) (j + 1) - 1 others.
+        most = min(self.caps, self.words)
+        self.ranks = np.array([(i, j) for i in range(most) for j in range(min(self.caps // (i + 1), most))]).T
 
     def decode(self, vectors: np.ndarray) -> list[np.ndarray]:
-        """For each unit vector all filters whose cap it lies in, ascending."""
-        out = []
+        """For each unit vector the ``caps`` filters nearest to it, ascending."""
+        out, (i, j) = [], self.ranks
         for first in range(0, len(vectors), 256):
             turned = vectors[first : first + 256] @ self.turn
-            left, right = turned[:, : self.half] @ self.codes[0].T, turned[:, self.half :] @ self.codes[1].T
-            for a, b in zip(left, right, strict=True):
-                i, j = np.flatnonzero(a >= self.height - b.max()), np.flatnonzero(b >= self.height - a.max())
-                x, y = np.nonzero(a[i][:, None] + b[j][None, :] >= self.height)
-                out.append(i[x] * self.words + j[y])
+            best = []
+            for half, code in zip((turned[:, : self.half], turned[:, self.half :]), self.codes, strict=True):
+                scores = half @ code.T
+                top = np.argpartition(-scores, min(self.caps, self.words) - 1, axis=1)[:, : self.caps]
+                top = np.take_along_axis(top, np.argsort(-np.take_along_axis(scores, top, 1), axis=1, kind="stable"), 1)
+                best.append((top, np.take_along_axis(scores, top, 1)))
+            (left, a), (right, b) = best
+            nearest = np.argpartition(-(a[:, i] + b[:, j]), self.caps - 1, axis=1)[:, : self.caps]
+            out += list(np.sort(np.take_along_axis(left[:, i] * self.words + right[:, j], nearest, 1), axis=1))
         return out
 
 
@@ -64,11 +84,11 @@ def _unit(column: pa.Array, size: int) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _index(vectors: DataFrame, count: int, size: int) -> DataFrame:
+def _index(vectors: DataFrame, count: int, size: int, least_cosine: float) -> DataFrame:
     """(cap, id, vector, copies, caps): one row for each filter that a vector lies in."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = CapFilters(size, count)
+        filters = CapFilters(size, count, least_cosine)
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
@@ -142,7 +162,7 @@ def near_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding"
     copies = materialise(copies, "distinct-vectors")
     found = None
     for size, count in sorted(copies.groupBy(F.size("vector")).count().collect()):
-        alike = _index(copies.where(F.size("vector") == size).select("id", "vector", "copies"), count, size)
+        alike = _index(copies.where(F.size("vector") == size).select("id", "vector", "copies"), count, size, least_cosine)
         part = materialise(_compare(alike, size, least_cosine), "vector-links")
         found = part if found is None else found.unionByName(part)
     if found is None:

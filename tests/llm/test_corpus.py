@@ -9,7 +9,7 @@ from collections import Counter
 
 import numpy as np
 
-from ledgerline.llm.caps import near_vectors
+from ledgerline.llm.caps import CapFilters, near_vectors
 from ledgerline.llm.common import forest
 from ledgerline.operators.graph import components
 from ledgerline.llm.language import identify, learn_filters
@@ -101,6 +101,18 @@ def test_near_duplicates(spark):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_near_vectors_share_filters_at_any_table_size():
+    random = np.random.default_rng(9)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    one, other = unit(random.standard_normal((1000, 64))), random.standard_normal((1000, 64))
+    other = unit(other - (other * one).sum(axis=1, keepdims=True) * one)
+    near = 0.95 * one + math.sqrt(1 - 0.95**2) * other
+    for count in (1_000, 50_000, 1_000_000):
+        filters = CapFilters(64, count)
+        shared = [len(np.intersect1d(a, b)) for a, b in zip(filters.decode(one), filters.decode(near), strict=True)]
+        assert np.mean(np.array(shared) == 0) <= 0.002 and np.mean(shared) > 25
+
+
 def test_near_vectors_equal_comparing_all(spark):
     random = np.random.default_rng(7)
     centres = random.standard_normal((150, 32))
