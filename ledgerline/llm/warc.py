@@ -145,53 +145,78 @@ def _parse(data: bytes, at: int) -> tuple[dict, int] | str:
     }, end + 4
 
 
-def _read_at(data: bytes, at: int) -> tuple[list[dict], int] | str:
-    """The records of the gzip member, or the plain record, at ``at``, and where it ends."""
+def _unpack(data: bytes, at: int) -> tuple[bytes, list[tuple[int, int]], str | None]:
+    """What the gzip member at ``at`` holds up to any damage, (bytes read, bytes given) at each step, and the damage."""
+    unpack, parts, place, given, steps = zlib.decompressobj(31), [], at, 0, []
+    width = 1 << 16
+    while not unpack.eof and place < len(data):
+        before = unpack.copy() if width > 1 else None
+        try:
+            parts.append(unpack.decompress(data[place : place + width]))
+        except zlib.error:
+            if before is None:
+                return b"".join(parts), steps, "damaged gzip member"
+            unpack, width = before, 1  # Up to the damaged byte, what comes out is kept.
+            continue
+        place, given = min(place + width, len(data)), given + len(parts[-1])
+        steps.append((place - len(unpack.unused_data), given))
+    return b"".join(parts), steps, None if unpack.eof else "gzip member cut short"
+
+
+def _read_at(data: bytes, at: int) -> tuple[list[dict], int, str | None]:
+    """The rows of the gzip member, or the plain record, at ``at``, where to go on, and what is wrong with the whole.
+
+    A member's sound records are kept, with a row for each gap between them.
+    """
     if not data.startswith(_MEMBER, at):
         found = _parse(data, at)
-        return found if isinstance(found, str) else ([found[0]], found[1])
-    unpack, parts, place = zlib.decompressobj(31), [], at
-    try:
-        while not unpack.eof and place < len(data):
-            parts.append(unpack.decompress(data[place : place + (1 << 16)]))
-            place += 1 << 16
-    except zlib.error:
-        return "damaged gzip member"
-    if not unpack.eof:
-        return "gzip member cut short"
-    end, plain, records, inner = min(place, len(data)) - len(unpack.unused_data), b"".join(parts), [], 0
+        return ([], at + 1, found) if isinstance(found, str) else ([found[0]], found[1], None)
+    plain, steps, damage = _unpack(data, at)
+    rows, inner, sound, problem = [], 0, 0, None
     while inner < len(plain):
         found = _parse(plain, inner)
-        if isinstance(found, str):
-            return found
-        records.append(found[0])
-        inner = found[1]
-    return records, end
+        if not isinstance(found, str):
+            rows.append(found[0])
+            inner = sound = found[1]
+            continue
+        problem = problem or found
+        following = plain.find(b"WARC/1.", inner + 1)
+        if (following >= 0 or not damage) and not (rows and "problem" in rows[-1]):
+            rows.append({"problem": found})
+        inner = following if following >= 0 else len(plain)
+    if not sound and (damage or problem):
+        return [], at + 1, damage or problem
+    if damage:
+        return rows, max([at + 1, *(read for read, given in steps if given <= sound)]), damage
+    return rows, steps[-1][0], None
 
 
 def salvage(data: bytes) -> Iterator[dict]:
     """All sound records of an archive in order, and a row with ``problem`` for each gap between them.
 
     Archives may be gzip, plain or mixed. Zero bytes between records are padding.
+    Records and gaps within a gzip member carry the member's offsets. Of a
+    damaged member, the records that pass their own checks are kept, and the
+    member is listed as a gap too.
     """
     at, gap, problem = 0, None, None
     while at < len(data):
         if gap is None and data[at] == 0:
             at += 1
             continue
-        found = _read_at(data, at)
-        if isinstance(found, str):
-            if gap is None:
-                gap, problem = at, found
-            following = _START.search(data, at + 1)
-            at = following.start() if following else len(data)
-            continue
-        if gap is not None:
+        rows, after, damage = _read_at(data, at)
+        if gap is not None and (rows or damage is None):
             yield {"start": gap, "end": at, "problem": problem}
             gap = None
-        for row in found[0]:
-            yield row | {"start": at, "end": found[1]}
-        at = found[1]
+        for row in rows:
+            yield row | {"start": at, "end": after}
+        if damage is None:
+            at = after
+            continue
+        if gap is None:
+            gap, problem = at, damage
+        following = _START.search(data, after)
+        at = following.start() if following else len(data)
     if gap is not None:
         yield {"start": gap, "end": len(data), "problem": problem}
 

@@ -50,6 +50,26 @@ def test_salvage_finds_later_records():
     assert not list(salvage(b"")) and len(list(salvage(b"no archive"))) == 1
 
 
+def test_salvage_within_one_gzip_member():
+    import gzip
+    from hashlib import sha256
+
+    noise = random.Random(2)
+    pages = [noise.randbytes(3000).hex().encode() for _ in range(60)]
+    records = [record(str(i), f"http://example.com/{i}", sha256(page).hexdigest(), page) for i, page in enumerate(pages)]
+    ids = lambda data: [int(r["record_id"]) for r in salvage(data) if "record_id" in r]
+    gaps = lambda data: [(r["start"], r["problem"]) for r in salvage(data) if "problem" in r]
+    whole = gzip.compress(b"".join(records))
+    wrong = gzip.compress(b"".join([*records[:7], records[7].replace(pages[7], pages[8]), *records[8:]]))  # deliberately wrong page
+    cut = whole[: len(whole) // 2]
+    last = gzip.compress(record("60", "http://example.com/60", sha256(b"last").hexdigest(), b"last"))
+    assert ids(whole) == list(range(60)) and not gaps(whole)
+    assert ids(wrong + last) == [i for i in range(61) if i != 7] and gaps(wrong + last) == [(0, "wrong payload digest")]
+    assert ids(cut)[:28] == list(range(28)) and gaps(cut) == [(0, "gzip member cut short")]
+    spoiled = whole[:-8] + bytes(4) + whole[-4:]  # deliberately wrong checksum
+    assert ids(spoiled + last) == list(range(61)) and gaps(spoiled + last) == [(0, "damaged gzip member")]
+
+
 def test_archives_round_trip(spark):
     long, schema = "é" * 60, "page_id bigint, url string, html string"
     rows = [(3, "u", long), (2, "u\r\nx", long), (5, None, long), (7, "u", "short"), (8, "u", "short"), (9, "u", None)]
