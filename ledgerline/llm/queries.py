@@ -15,6 +15,7 @@ from ledgerline.llm.language import in_fold, predict_languages
 from ledgerline.llm.maxent import score_texts
 from ledgerline.llm.mixing import plan_mix
 from ledgerline.llm.personal import report_personal
+from ledgerline.llm.phrases import collocations
 from ledgerline.llm.pieces import digest_documents
 from ledgerline.llm.repetition import repetition_rules
 from ledgerline.llm.secrets import report_secrets
@@ -79,3 +80,8 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
     held = in_fold("doc_id", 7, 2)
     scored = score_texts(docs, docs.where(~held))
     return scored.select("doc_id", in_fold("doc_id", 7, 2).alias("held_out"), *scored.columns[1:])
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's phrases whose words keep together most."""
+    return collocations(spark.read.parquet(f"{root}/documents.parquet"))
