@@ -5,7 +5,7 @@ Order of work, so that a failed run still explains itself:
 1. the four quarantines, the orphaned lines and the negative-net rows are
    written (diagnostics, always);
 2. the publication gate is evaluated in one pass over the fact, which, like the
-   negative-net rows, is a filter of the joined item rows persisted once;
+   negative-net rows, is a filter of the joined item rows staged once;
 3. only if the gate passes, the fact is published as Parquet partitioned by
    order year and month, and the seven summaries are computed from the
    published copy (partition-pruned, column-pruned reads) and written.
@@ -18,15 +18,16 @@ that report, with the gated outputs' would-be counts marked unwritten.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ledgerline.contracts import CUSTOMERS, ORDER_LINES, ORDERS, RETURNS
 from ledgerline.operators import quality
+from ledgerline.operators.sequence import materialise
 from ledgerline.plans import summaries
 from ledgerline.plans.commerce import FACT_COLUMNS, Commerce, order_view_from, split_by_net
 from ledgerline.sinks.writers import write_csv, write_partitioned_parquet, write_quarantine
+from ledgerline.sources.feeds import read_csv
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -61,9 +62,21 @@ def summary_frames(fact: DataFrame, returns: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def read_published_fact(spark: SparkSession, path: str) -> DataFrame:
-    """The published fact with its columns in fact order."""
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+def read_published_fact(fact: DataFrame, path: str) -> DataFrame:
+    """The fact as published at ``path``, with the columns of ``fact``, also if it has no rows."""
+    return fact.sparkSession.read.schema(fact.schema).parquet(path).select(*FACT_COLUMNS)
+
+
+def publish_fact(feeds: Commerce, path: str) -> tuple[DataFrame, DataFrame]:
+    """Stage the fact, run its gate, then publish it partitioned by month: (the published fact, the gate's report).
+
+    The gate is reported, not enforced; callers that must not publish a failing
+    fact use :func:`run_batch_job`.
+    """
+    fact = materialise(feeds.fact.select(*FACT_COLUMNS), "staged-fact")
+    report = materialise(quality.gate_report(fact, quality.fact_gate_checks()), "gate-report")
+    write_partitioned_parquet(fact, path)
+    return read_published_fact(fact, path), report
 
 
 def run_batch_job(spark: SparkSession, feeds: Commerce, output_root: str, enforce_gate: bool = True) -> DataFrame:
@@ -74,11 +87,11 @@ def run_batch_job(spark: SparkSession, feeds: Commerce, output_root: str, enforc
     def write_counted(df: DataFrame, writer, path: str) -> int:
         """Write ``df``, then count the rows that were written by reading them back."""
         writer(df, path)
-        return spark.read.option("header", True).option("multiLine", True).csv(path).count()
+        return read_csv(spark, path, df.schema).count()
 
-    # The joined item rows feed both the suspicious output and the fact, so the
-    # joins run once; the copy lives on executors until the fact is published.
-    joined = feeds.joined_items.select(*FACT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    # The joined item rows feed both the suspicious output and the fact. They
+    # are staged as a table, so the joins run once and no executor has to hold them.
+    joined = materialise(feeds.joined_items.select(*FACT_COLUMNS), "staged-items")
     fact, negative = split_by_net(joined)
     diagnostics = {
         "rejected/orders": (feeds.quarantine(ORDERS), write_quarantine),
@@ -88,27 +101,24 @@ def run_batch_job(spark: SparkSession, feeds: Commerce, output_root: str, enforc
         "orphaned_order_items": (feeds.orphaned_lines, write_csv),
         "rejected/negative_net_amount": (negative, write_quarantine),
     }
-    try:
-        for name, (df, writer) in diagnostics.items():
-            report.append((name, write_counted(df, writer, f"{out}/{name}"), True))
-        checks = quality.fact_gate_checks()
-        gate = quality.gate_report(fact, checks).first()
-        if not gate["passed"]:
-            pending = summary_frames(fact, feeds.clean_returns)
-            report.append((FACT_OUTPUT, gate["fact_rows"], False))
-            report.extend((name, df.count(), False) for name, df in pending.items())
-            frame = spark.createDataFrame(report, REPORT_SCHEMA)
-            try:
-                quality.enforce(gate, checks)
-            except quality.GateFailed as failed:
-                if enforce_gate:
-                    raise JobGateFailed(str(failed), frame) from failed
-            return frame
-        write_partitioned_parquet(fact, f"{out}/{FACT_OUTPUT}")
-    finally:
-        joined.unpersist()
-
-    published = read_published_fact(spark, f"{out}/{FACT_OUTPUT}")
+    for name, (df, writer) in diagnostics.items():
+        report.append((name, write_counted(df, writer, f"{out}/{name}"), True))
+    checks = quality.fact_gate_checks()
+    gate = quality.gate_report(fact, checks).first()
+    if not gate["passed"]:
+        pending = summary_frames(fact, feeds.clean_returns)
+        report.append((FACT_OUTPUT, gate["fact_rows"], False))
+        report.extend((name, df.count(), False) for name, df in pending.items())
+        frame = spark.createDataFrame(report, REPORT_SCHEMA)
+        try:
+            quality.enforce(gate, checks)
+        except quality.GateFailed as failed:
+            if enforce_gate:
+                raise JobGateFailed(str(failed), frame) from failed
+        return frame
+    write_partitioned_parquet(fact, f"{out}/{FACT_OUTPUT}")
+
+    published = read_published_fact(fact, f"{out}/{FACT_OUTPUT}")
     report.append((FACT_OUTPUT, published.count(), True))
     for name, df in summary_frames(published, feeds.clean_returns).items():
         report.append((name, write_counted(df, write_csv, f"{out}/{name}"), True))

@@ -3,8 +3,10 @@
 ``root`` is the folder holding the landed feed tables
 (``order_feed.parquet``, ``order_line_feed.parquet``,
 ``customer_feed.parquet`` and ``return_feed.parquet``). Each function returns
-a DataFrame; queries that publish tables write them under a fresh folder in
-the session's shared checkpoint folder and return a report of what they did.
+a DataFrame. Quarantines, suspicious rows and summaries are written as CSV under
+a fresh folder in the session's shared checkpoint folder, and the item fact as
+partitioned Parquet; these queries return what was written. Jobs that keep tables
+return a report of what they did.
 """
 
 from __future__ import annotations
@@ -13,33 +15,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.contracts import CUSTOMERS, ORDER_LINES, ORDERS, RETURNS
 from ledgerline.plans import analytics, audits, identity, incremental, job, models, summaries, tables, versions
-from ledgerline.sources.feeds import shared_dir
 from ledgerline.plans.commerce import ENRICHED_ORDER_COLUMNS, FACT_COLUMNS, Commerce
+from ledgerline.sinks.writers import publish_csv
+from ledgerline.sources.feeds import shared_dir
 
 
 def _c(spark: SparkSession, root: str) -> Commerce:
     return Commerce(spark, root)
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as published: written as CSV into a fresh shared folder, and read back."""
+    return publish_csv(df, shared_dir(df.sparkSession, name))
+
+
 # validated ingest -------------------------------------------------------------
 def quarantine_orders(spark: SparkSession, root: str) -> DataFrame:
     """Order feed rows failing any rule, as read, with all their reasons."""
-    return _c(spark, root).quarantine(ORDERS)
+    return _written(_c(spark, root).quarantine(ORDERS), "quarantine-orders")
 
 
 def quarantine_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """Order line feed rows failing any rule, as read, with all their reasons."""
-    return _c(spark, root).quarantine(ORDER_LINES)
+    return _written(_c(spark, root).quarantine(ORDER_LINES), "quarantine-order-lines")
 
 
 def quarantine_customers(spark: SparkSession, root: str) -> DataFrame:
     """Customer feed rows failing any rule, as read, with all their reasons."""
-    return _c(spark, root).quarantine(CUSTOMERS)
+    return _written(_c(spark, root).quarantine(CUSTOMERS), "quarantine-customers")
 
 
 def quarantine_returns(spark: SparkSession, root: str) -> DataFrame:
     """Return feed rows failing any rule, as read, with all their reasons."""
-    return _c(spark, root).quarantine(RETURNS)
+    return _written(_c(spark, root).quarantine(RETURNS), "quarantine-returns")
 
 
 # clean tables ------------------------------------------------------------------
@@ -71,17 +79,17 @@ def enrich_orders_with_customers(spark: SparkSession, root: str) -> DataFrame:
 
 def enriched_item_fact(spark: SparkSession, root: str) -> DataFrame:
     """The item-level fact: non-negative net rows of orders joined to customers and lines."""
-    return _c(spark, root).fact.select(*FACT_COLUMNS)
+    return job.publish_fact(_c(spark, root), shared_dir(spark, "item-fact"))[0]
 
 
 def negative_net_rows(spark: SparkSession, root: str) -> DataFrame:
     """Joined item rows whose net amount is negative or missing."""
-    return _c(spark, root).negative_net.select(*FACT_COLUMNS)
+    return _written(_c(spark, root).negative_net.select(*FACT_COLUMNS), "negative-net-rows")
 
 
 def orphaned_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """Clean lines whose order is not among the clean orders."""
-    return _c(spark, root).orphaned_lines
+    return _written(_c(spark, root).orphaned_lines, "orphaned-order-lines")
 
 
 def order_level_view(spark: SparkSession, root: str) -> DataFrame:
@@ -92,41 +100,41 @@ def order_level_view(spark: SparkSession, root: str) -> DataFrame:
 # summaries ---------------------------------------------------------------------
 def customer_lifetime_rankings(spark: SparkSession, root: str) -> DataFrame:
     """Customers ranked within their country by lifetime net spend."""
-    return summaries.customer_lifetime_rankings(_c(spark, root).order_view)
+    return _written(summaries.customer_lifetime_rankings(_c(spark, root).order_view), "customer-lifetime-rankings")
 
 
 def customer_7_day_rolling_orders(spark: SparkSession, root: str) -> DataFrame:
     """Per order, the customer's orders in the seven days up to and including its date."""
-    return summaries.customer_7_day_rolling_orders(_c(spark, root).order_view)
+    return _written(summaries.customer_7_day_rolling_orders(_c(spark, root).order_view), "customer-7-day-rolling-orders")
 
 
 def category_monthly_revenue_share(spark: SparkSession, root: str) -> DataFrame:
     """Gross line revenue per category and month, and its share of the month."""
-    return summaries.category_monthly_revenue_share(_c(spark, root).fact)
+    return _written(summaries.category_monthly_revenue_share(_c(spark, root).fact), "category-monthly-revenue-share")
 
 
 def return_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Share of orders containing each category that had a return."""
     c = _c(spark, root)
-    return summaries.return_rate_by_category(c.fact, c.clean_returns)
+    return _written(summaries.return_rate_by_category(c.fact, c.clean_returns), "return-rate-by-category")
 
 
 def return_rate_by_customer_tier(spark: SparkSession, root: str) -> DataFrame:
     """Share of orders per customer tier that had a return."""
     c = _c(spark, root)
-    return summaries.return_rate_by_customer_tier(c.order_view, c.clean_returns)
+    return _written(summaries.return_rate_by_customer_tier(c.order_view, c.clean_returns), "return-rate-by-customer-tier")
 
 
 def top_10_refund_customers(spark: SparkSession, root: str) -> DataFrame:
     """The ten customers with the highest refund totals on fact orders."""
     c = _c(spark, root)
-    return summaries.top_10_refund_customers(c.order_view, c.clean_returns)
+    return _written(summaries.top_10_refund_customers(c.order_view, c.clean_returns), "top-10-refund-customers")
 
 
 def refund_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Returns whose refund alone exceeds their order's net amount."""
     c = _c(spark, root)
-    return summaries.refund_anomalies(c.order_view, c.clean_returns)
+    return _written(summaries.refund_anomalies(c.order_view, c.clean_returns), "refund-anomalies")
 
 
 # audits ------------------------------------------------------------------------

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from ledgerline.sources.feeds import CSV_TIMESTAMP, read_csv
+
 FACT_PARTITIONS = ("order_year", "order_month")
 
 
@@ -32,15 +34,19 @@ def write_partitioned_parquet(df: DataFrame, path: str, partition_by=FACT_PARTIT
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with ``df`` as CSV part files with a header; values keep their spaces."""
+    """Replace ``path`` with ``df`` as CSV part files with a header; values keep their spaces, and quotes are doubled."""
     (
         df.write.mode("overwrite")
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        .options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, timestampFormat=CSV_TIMESTAMP)
         .csv(path)
     )
 
 
+def publish_csv(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as :func:`write_csv` does, and return what the files hold."""
+    write_csv(df, path)
+    return read_csv(df.sparkSession, path, df.schema)
+
+
 #: Rejected rows are written like any others.
 write_quarantine = write_csv

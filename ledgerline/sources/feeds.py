@@ -19,6 +19,9 @@ from pyspark.sql.window import Window
 
 from ledgerline.contracts import FeedContract
 
+#: Timestamps in CSV files, to the microsecond and with their zone.
+CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def read_feed(spark: SparkSession, root: str, contract: FeedContract) -> DataFrame:
     """Read a landed feed table ``<root>/<table>.parquet``."""
@@ -56,6 +59,46 @@ def read_landing_csv(spark: SparkSession, path: str, contract: FeedContract) ->
     )
 
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, **options: object) -> DataFrame:
+    """Read CSV files with a header, keeping every value as it was written.
+
+    Commas, doubled quotes, line breaks and outer spaces inside quotes stay. An
+    empty field is NULL, and ``""`` is empty text.
+    """
+    null = uuid.uuid4().hex  # stands for NULL while reading; no value can be equal to it
+    return (
+        spark.read.schema(schema)
+        .options(header=True, multiLine=True, lineSep="\n", escape='"', nullValue=null, emptyValue="")
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, timestampFormat=CSV_TIMESTAMP, **options)
+        .csv(path)
+    )
+
+
+def read_records(spark: SparkSession, path: str, contract: FeedContract, named_by: str | None = None) -> DataFrame:
+    """Read delivered CSV files of one feed without losing anything: (source_file, record, <columns>, malformed).
+
+    Values come back character for character, as :func:`read_csv` does. ``record`` is the position in the file, 1 for the first after
+    the header, so line breaks in values don't shift it. ``malformed`` holds the
+    raw text of records with too few or too many fields, and is NULL otherwise.
+    source_file is the file's path, or, if each delivered file has a folder
+    ``<named_by>=<name>`` of its own, that name.
+
+    A file with line breaks in its values can't be split, so one task reads it
+    from start to end. Ids that rise in reading order are written with the
+    records; each file's smallest one then turns them into positions.
+    """
+    names = [*contract.names, "malformed", *([named_by] if named_by else [])]
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    rows = read_csv(spark, path, schema, columnNameOfCorruptRecord="malformed")
+    name = F.col(named_by) if named_by else F.col("_metadata.file_path")
+    path = shared_dir(spark, f"records-{contract.feed}")
+    rows.select(name.alias("source_file"), *names[: len(contract.names) + 1], F.monotonically_increasing_id().alias("_id")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    first = rows.groupBy("source_file").agg(F.min("_id").alias("_first"))
+    record = (F.col("_id") - F.col("_first") + 1).alias("record")
+    return rows.join(first, "source_file").select("source_file", record, *contract.names, "malformed")
+
+
 def read_typed_csv(spark: SparkSession, path: str, contract: FeedContract) -> DataFrame:
     """Read delivered CSV files with the contract's types applied by the CSV reader.
 
