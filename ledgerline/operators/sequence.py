@@ -79,6 +79,30 @@ def positions(
     return out.drop("_rid", "_part", "_local", "_first", "_span_rows", "_before")
 
 
+def running_totals(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column], values: Sequence[str]) -> DataFrame:
+    """Add ``running_<value>`` and ``total_<value>`` for each of ``values``: sums up to each row and over its group.
+
+    Equal to ``sum`` over the window and over the whole group, provided
+    ``order_by`` orders the rows of a group totally. A window sorts only the
+    rows of a group that one range of the global sort holds.
+    """
+    tagged = _tagged(df, partition_by, order_by)
+    spans = tagged.groupBy("_part", *partition_by).agg(*[F.sum(v).alias(f"_span_{v}") for v in values])
+    group = Window.partitionBy(*partition_by)
+    before = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.select(
+        "_part",
+        *partition_by,
+        *[F.coalesce(F.sum(f"_span_{v}").over(before), F.lit(0)).alias(f"_before_{v}") for v in values],
+        *[F.sum(f"_span_{v}").over(group).alias(f"total_{v}") for v in values],
+    )
+    inside = Window.partitionBy("_part", *partition_by).orderBy("_rid").rowsBetween(Window.unboundedPreceding, 0)
+    summed = tagged.withColumns({f"running_{v}": F.sum(v).over(inside) for v in values})
+    out = join_null_safe(summed, spans, ["_part", *partition_by])
+    out = out.withColumns({f"running_{v}": F.col(f"running_{v}") + F.col(f"_before_{v}") for v in values})
+    return out.drop("_rid", "_part", "_local", *[f"_before_{v}" for v in values])
+
+
 def dense_ranks(
     df: DataFrame,
     partition_by: Sequence[str],

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.contracts import CUSTOMERS, ORDER_LINES, ORDERS, RETURNS
-from ledgerline.plans import analytics, audits, identity, incremental, job, models, summaries, tables, versions
+from ledgerline.plans import analytics, audits, identity, incremental, job, ledger, models, summaries, tables, versions
 from ledgerline.plans.commerce import ENRICHED_ORDER_COLUMNS, FACT_COLUMNS, Commerce
 from ledgerline.sinks.writers import publish_csv
 from ledgerline.sources.feeds import shared_dir
@@ -183,6 +183,16 @@ def daily_load_audit(spark: SparkSession, root: str) -> DataFrame:
     return audits.daily_load_audit(_c(spark, root))
 
 
+def quarantine_follow_up(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every quarantined row: re-sent, older version known, or lost."""
+    return audits.quarantine_follow_up(_c(spark, root))
+
+
+def feed_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, distinct and most frequent values of every raw feed column."""
+    return audits.feed_column_profile(_c(spark, root))
+
+
 # analytics ---------------------------------------------------------------------
 def monthly_net_revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Net revenue, orders, buyers and average order value per country and month."""
@@ -376,12 +386,32 @@ def cumulative_refund_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return analytics.cumulative_refund_anomalies(c, versions.return_latest(c))
 
 
+def revenue_as_reported(spark: SparkSession, root: str) -> DataFrame:
+    """Net revenue of every order month as it was known at each month's end."""
+    return ledger.revenue_as_reported(_c(spark, root))
+
+
+def orders_with_profile_at_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Each order with the customer profile known on its day."""
+    return ledger.orders_with_profile_at_purchase(_c(spark, root))
+
+
+def net_sales_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Each order's net amount and refunds spread over its current lines, to the cent."""
+    return ledger.net_sales_ledger(_c(spark, root))
+
+
 # graph and models ----------------------------------------------------------------
 def customer_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
     """Customer ids grouped into persons through shared e-mail addresses."""
     return identity.customer_identity_resolution(_c(spark, root))
 
 
+def person_master_records(spark: SparkSession, root: str) -> DataFrame:
+    """One record per person over all their accounts, with the orders of every account."""
+    return identity.person_master_records(_c(spark, root))
+
+
 def return_propensity_model(spark: SparkSession, root: str) -> DataFrame:
     """Return probabilities of held-out orders from a model fitted on the rest."""
     return models.return_propensity_model(_c(spark, root))

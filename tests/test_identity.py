@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from decimal import ROUND_HALF_UP, Decimal
+
 import pytest
 
+from ledgerline.contracts import CUSTOMERS
 from ledgerline.plans.commerce import Commerce
-from ledgerline.plans.identity import customer_identity_resolution
+from ledgerline.plans.identity import customer_identity_resolution, person_master_records
+from ledgerline.plans.versions import normalised_arrivals, order_status_latest
 from tests.conftest import feed_root
 
 
@@ -70,3 +74,26 @@ def test_long_chains_resolve(spark):
     rows = spark.createDataFrame([*links, ("D1", "other")], "customer_id string, email_key string")
     found = {r[0]: r[1] for r in entity_components(rows, rows, "customer_id", "email_key").collect()}
     assert found == {c: "C0000" for c, _ in links} | {"D1": "D1"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_master_records_keep_the_best_known_values(spark, folder):
+    c = Commerce(spark, feed_root(folder))
+    person = {r[0]: r[1] for r in customer_identity_resolution(c).collect()}
+    filled = lambda v: v if v is not None and v.strip(" ") else None
+    want = {p: {"accounts": 0, "signup_date": None, "orders": 0, "net_revenue": 0} for p in person.values()}
+    for account in person.values():
+        want[account]["accounts"] += 1
+    arrivals = sorted(normalised_arrivals(c, CUSTOMERS).collect(), key=lambda r: (r["loaded_at"], r["source_file"], r["source_line"]))
+    for row in arrivals:
+        record = want[person[row["customer_id"]]]
+        for name in ("country", "customer_tier", "email"):
+            record[name] = filled(row[name]) or record.get(name)
+        record["signup_date"] = min(filter(None, (record["signup_date"], row["signup_date"])), default=None)
+    for row in order_status_latest(c).collect():
+        net = (row["total_amount"] * (100 - row["discount_pct"]) / 100).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        if row["customer_id"] in person and net >= 0:
+            want[person[row["customer_id"]]]["orders"] += 1
+            want[person[row["customer_id"]]]["net_revenue"] += net
+    got = {r["person_id"]: {k: v for k, v in r.asDict().items() if k != "person_id"} for r in person_master_records(c).collect()}
+    assert got == want
