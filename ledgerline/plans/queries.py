@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.contracts import CUSTOMERS, ORDER_LINES, ORDERS, RETURNS
-from ledgerline.plans import analytics, audits, identity, incremental, job, ledger, models, summaries, tables, versions
+from ledgerline.plans import analytics, audits, events, identity, incremental, job, ledger, models, summaries, tables, versions
 from ledgerline.plans.commerce import ENRICHED_ORDER_COLUMNS, FACT_COLUMNS, Commerce
 from ledgerline.sinks.writers import publish_csv
 from ledgerline.sources.feeds import shared_dir
@@ -427,6 +427,17 @@ def net_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
     return models.net_revenue_forecast(_c(spark, root))
 
 
+# events --------------------------------------------------------------------------
+def events_before_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Each purchase with what its user did in the half hour before."""
+    return events.events_before_purchase(spark.read.parquet(f"{root}/events.parquet"))
+
+
+def event_props_typed(spark: SparkSession, root: str) -> DataFrame:
+    """Every value in the events' JSON properties, in the type that its field turns out to have."""
+    return events.json_fields(spark.read.parquet(f"{root}/events.parquet"), "event_id", "props")
+
+
 # jobs ----------------------------------------------------------------------------
 def commerce_batch_etl(spark: SparkSession, root: str) -> DataFrame:
     """Run the whole batch job into a fresh output folder; one report row per output.

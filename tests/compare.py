@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-FEED_TABLES = ("order_feed", "order_line_feed", "customer_feed", "return_feed")
+FEED_TABLES = ("order_feed", "order_line_feed", "customer_feed", "return_feed", "events")
 
 
 def _norm(v):
