@@ -35,14 +35,14 @@ def monthly_net_revenue_by_country(c: Commerce) -> DataFrame:
     )
 
 
-def approx_buyers_by_country_month(c: Commerce, lg_k: int = 12) -> DataFrame:
+def approx_buyers_by_country_month(c: Commerce, lg_k: int = 14) -> DataFrame:
     """Approximate distinct buyers per country and month from mergeable HLL sketches."""
     return c.order_view.groupBy("country", "order_year", "order_month").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("approx_buyers")
     )
 
 
-def approx_buyers_per_product(c: Commerce, lg_k: int = 12) -> DataFrame:
+def approx_buyers_per_product(c: Commerce, lg_k: int = 14) -> DataFrame:
     """Approximate distinct customers per product from HLL sketches."""
     rows = c.fact.where(F.col("product_id").isNotNull() & F.col("customer_id").isNotNull())
     return rows.groupBy("product_id").agg(

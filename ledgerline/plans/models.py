@@ -25,23 +25,16 @@ from ledgerline.plans.analytics import customer_rfm
 from ledgerline.plans.commerce import Commerce
 
 
-def _frequent_values(df: DataFrame, col: str, limit: int) -> list[str]:
-    """The ``limit`` most frequent non-null values of ``col`` (a bounded list for feature columns)."""
-    top = df.where(F.col(col).isNotNull()).groupBy(col).count().orderBy(F.desc("count"), F.asc(col)).limit(limit)
-    return [r[0] for r in top.collect()]
-
-
-def order_features(c: Commerce, categories: int = 20) -> DataFrame:
+def order_features(c: Commerce, buckets: int = 32) -> DataFrame:
     """Per order of the order view: amounts, discount, customer attributes and line mix.
 
-    Line mix is the share of the order's lines in each of the most frequent
-    categories, plus line, unit and product counts. Status is not used.
+    Line mix is the share of the order's lines in each of ``buckets`` groups of
+    categories, which a hash forms, so every category counts however many there
+    are. To it come line, unit and product counts. Status is not used.
     """
     fact = c.fact
-    cats = _frequent_values(fact, "category", categories)
-    mix = [
-        (F.count_if(F.col("category") == v) / F.count(F.lit(1))).alias(f"_cat{i}") for i, v in enumerate(cats)
-    ]
+    bucket = F.pmod(F.xxhash64("category"), F.lit(buckets))
+    mix = [(F.count_if(bucket == i) / F.count(F.lit(1))).alias(f"_cat{i}") for i in range(buckets)]
     lines = fact.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("_lines"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("double").alias("_units"),
@@ -70,6 +63,7 @@ def return_propensity_model(c: Commerce, held_out_digits: str = "01") -> DataFra
     """
     returned = c.clean_returns.select("order_id").distinct().withColumn("_ret", F.lit(1.0))
     feats = order_features(c).join(returned, "order_id", "left").withColumn("label", F.coalesce("_ret", F.lit(0.0)))
+    feats = materialise(feats, "return-features")
     held = F.substring(F.col("order_id"), -1, 1).isin(*list(held_out_digits))
     numeric = [c_ for c_ in feats.columns if c_.startswith("_") and c_ not in ("_tier", "_country", "_ret")]
     stages = [

@@ -465,7 +465,7 @@ def customer_dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_partition_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Publish the fact as of 2024-07-01, then rewrite only the months late files change."""
-    return incremental.fact_partition_refresh(spark, _c(spark, root), shared_dir(spark, "fact-refresh"))
+    return incremental.fact_partition_refresh(_c(spark, root), shared_dir(spark, "fact-refresh"))
 
 
 def fact_month_extract(spark: SparkSession, root: str) -> DataFrame:

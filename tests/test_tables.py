@@ -12,6 +12,7 @@ from ledgerline.operators import quality
 from ledgerline.plans import incremental, tables
 from ledgerline.plans.commerce import FACT_COLUMNS, Commerce
 from ledgerline.sinks.tables import SnapshotTable, merge_latest
+from ledgerline.sinks.writers import write_partitioned_parquet
 from tests import golden
 from tests.conftest import feed_root
 
@@ -95,21 +96,41 @@ def _partition_files(path):
 def test_partition_refresh_rewrites_only_changed_months(spark, tmp_path):
     c = Commerce(spark, feed_root("sf0.01"))
     path = str(tmp_path / "fact")
-    cutoff = "2024-07-01 00:00:00"
-    old = incremental._before(c, cutoff).fact.select(*FACT_COLUMNS)
-    from ledgerline.sinks.writers import write_partitioned_parquet
-
-    write_partitioned_parquet(old, str(tmp_path / "probe"))
-    before = _partition_files(str(tmp_path / "probe"))
-    months = incremental.fact_partition_refresh(spark, c, path, cutoff).collect()
-    assert months
+    write_partitioned_parquet(incremental._before(c, "2024-07-01 00:00:00").fact.select(*FACT_COLUMNS), path)
+    before = _partition_files(path)
+    months = {f"order_year={m['order_year']}/order_month={m['order_month']}" for m in incremental.refresh_fact(c.fact, path).collect()}
+    after = _partition_files(path)
     published = spark.read.parquet(path).select(*FACT_COLUMNS)
     new = c.fact.select(*FACT_COLUMNS)
     assert published.count() == new.count() and published.exceptAll(new).count() == 0
-    changed = {(m["order_year"], m["order_month"]) for m in months}
-    unchanged = old.select("order_year", "order_month").distinct().collect()
-    assert any((r[0], r[1]) not in changed for r in unchanged)
-    assert before
+    changed = lambda files: {f for f in files if any(f"/{m}/" in f.replace("__HIVE_DEFAULT_PARTITION__", "None") for m in months)}
+    kept = before.keys() - changed(before)
+    assert months and kept and {f: before[f] for f in kept} == {f: after[f] for f in after.keys() - changed(after)}
+    assert not changed(before) & after.keys()
+    assert incremental.refresh_fact(c.fact, path).collect() == [] and _partition_files(path) == after
+
+
+def test_a_month_that_empties_takes_no_other_with_it(spark, tmp_path):
+    path = str(tmp_path / "fact")
+    write_partitioned_parquet(Commerce(spark, "", golden.golden_feeds(spark)).fact.select(*FACT_COLUMNS), path)
+    before = _partition_files(path)
+    january = [r for r in golden.ORDER_ROWS if r[0] not in ("O5", "O6", "O7")]
+    months = incremental.refresh_fact(Commerce(spark, "", golden.golden_feeds(spark, orders=january)).fact, path).collect()
+    assert [tuple(m) for m in months] == [(2024, 2, 1, 0)]
+    kept = {f: t for f, t in before.items() if "order_month=2/" not in f}
+    assert {f: t for f, t in _partition_files(path).items() if "order_month=2/" not in f} == kept
+    assert {r[0] for r in spark.read.parquet(path).select("order_month").distinct().collect()} == {1}
+
+
+def test_the_cutoff_is_in_utc_in_any_zone(spark):
+    c = Commerce(spark, feed_root("sf0.001"))
+    count = lambda: incremental._before(c, "2024-07-01 00:00:00").raw(ORDERS).count()
+    zone, want = spark.conf.get("spark.sql.session.timeZone"), count()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert count() == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 def test_month_extract_prunes_partitions(spark, tmp_path):
