@@ -9,7 +9,7 @@ from ledgerline.contracts import ARRIVAL_ORDER, CUSTOMERS, ORDER_LINES, ORDERS,
 from ledgerline.functions.parse import utc_date
 from ledgerline.plans.commerce import Commerce
 from ledgerline.plans.versions import CUSTOMER_VALUES, normalised_arrivals
-from ledgerline.sinks.tables import SnapshotTable, merge_latest
+from ledgerline.sinks.tables import KeyedTable, merge_latest
 
 # Business columns kept per table, besides the key.
 TABLE_VALUES = {
@@ -27,26 +27,26 @@ def merge_feed_into(
     path: str,
     batches_by: str | None = "year",
     count_as: str | None = None,
-) -> SnapshotTable:
+) -> KeyedTable:
     """Merge a feed's accepted rows into the table at ``path``, batch by batch in load order.
 
     ``batches_by`` cuts the feed into consecutive loads by the UTC year of
     loaded_at (one merge per year present), or merges it as one batch when None.
     """
-    table = SnapshotTable(spark, path)
+    table = KeyedTable(spark, path, contract.key)
     rows = normalised_arrivals(c, contract)
     cols = [contract.key, *TABLE_VALUES[contract.feed], *ARRIVAL_ORDER]
     if batches_by is None:
-        merge_latest(table, rows, contract.key, ARRIVAL_ORDER, cols, count_as=count_as)
+        merge_latest(table, rows, ARRIVAL_ORDER, cols, count_as=count_as)
         return table
     tagged = rows.withColumn("_load_year", F.year(utc_date(F.col("loaded_at"))))
     years = [r[0] for r in tagged.select("_load_year").distinct().orderBy("_load_year").collect()]
     for y in years:
-        merge_latest(table, tagged.where(F.col("_load_year") == y), contract.key, ARRIVAL_ORDER, cols, count_as=count_as)
+        merge_latest(table, tagged.where(F.col("_load_year") == y), ARRIVAL_ORDER, cols, count_as=count_as)
     return table
 
 
-def table_view(table: SnapshotTable, contract: FeedContract, extra: tuple[str, ...] = ()) -> DataFrame:
+def table_view(table: KeyedTable, contract: FeedContract, extra: tuple[str, ...] = ()) -> DataFrame:
     """The table's current rows with ``updated_at`` (the chosen row's load time)."""
     df = table.read()
     return df.select(contract.key, *TABLE_VALUES[contract.feed], F.col("loaded_at").alias("updated_at"), *extra)

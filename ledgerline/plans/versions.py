@@ -13,8 +13,9 @@ from ledgerline.contracts import ARRIVAL_ORDER, CUSTOMERS, ORDER_LINES, ORDERS,
 from ledgerline.functions.parse import utc_date
 from ledgerline.functions.text import fold
 from ledgerline.operators import versions
+from ledgerline.operators.sequence import materialise
 from ledgerline.plans.commerce import Commerce
-from ledgerline.sinks.tables import SnapshotTable
+from ledgerline.sinks.tables import KeyedTable
 
 CUSTOMER_VALUES = ("signup_date", "country", "customer_tier", "email")
 
@@ -95,35 +96,35 @@ def tier_migrations(c: Commerce) -> DataFrame:
 HISTORY_COLUMNS = ("customer_id", "version", *CUSTOMER_VALUES, "valid_from", "valid_to", "is_current")
 
 
-def merge_customer_history(table: SnapshotTable, batch: DataFrame) -> None:
+def merge_customer_history(table: KeyedTable, batch: DataFrame) -> None:
     """Merge a load of customer rows into the history table, closing superseded versions.
 
     Only customers present in the batch are recomputed, from their stored
     version-opening rows plus the new rows, so the previous current version of
     a changed customer gets its valid_to and the new one becomes current. The
-    opening rows keep their file and line, which order ties in load time.
+    opening rows keep their file and line, which order ties in load time. Parts
+    of the table without a changed customer stay as they are.
     """
     order = list(ARRIVAL_ORDER)
     rows = batch.select("customer_id", *CUSTOMER_VALUES, *order)
     current = table.read()
-    if current is None:
-        merged = versions.history(rows, "customer_id", order, CUSTOMER_VALUES, carry=("source_file", "source_line"))
-        table.commit(merged)
-        return
-    touched = rows.select("customer_id").distinct()
-    kept = current.join(touched, "customer_id", "left_anti")
-    known = current.join(touched, "customer_id", "left_semi").select(
-        "customer_id", *CUSTOMER_VALUES, F.col("valid_from").alias("loaded_at"), "source_file", "source_line"
-    )
-    redone = versions.history(
-        known.unionByName(rows), "customer_id", order, CUSTOMER_VALUES, carry=("source_file", "source_line")
-    )
-    table.commit(kept.unionByName(redone.select(*kept.columns)))
-
-
-def customer_history_table(c: Commerce, path: str) -> SnapshotTable:
+    if current is not None:
+        batch_ids = rows.select("customer_id").distinct()
+        known = current.join(batch_ids, "customer_id", "left_semi")
+        rows = rows.unionByName(known.select("customer_id", *CUSTOMER_VALUES, F.col("valid_from").alias("loaded_at"), "source_file", "source_line"))
+    redone = versions.history(rows, "customer_id", order, CUSTOMER_VALUES, carry=("source_file", "source_line"))
+    if current is not None:
+        redone = materialise(redone.select(*current.columns), "redone-histories")
+        changed = redone.exceptAll(known).select("customer_id").distinct()
+        redone = materialise(redone.join(changed, "customer_id", "left_semi"), "changed-histories")
+        others = table.read(only=table.touched(redone)).join(redone.select("customer_id").distinct(), "customer_id", "left_anti")
+        redone = others.unionByName(redone)
+    table.overwrite(redone)
+
+
+def customer_history_table(c: Commerce, path: str) -> KeyedTable:
     """Build the customer history table at ``path`` by merging one load year at a time."""
-    table = SnapshotTable(c.spark, path)
+    table = KeyedTable(c.spark, path, "customer_id")
     rows = normalised_arrivals(c, CUSTOMERS).withColumn("_load_year", F.year(utc_date(F.col("loaded_at"))))
     for y in [r[0] for r in rows.select("_load_year").distinct().orderBy("_load_year").collect()]:
         merge_customer_history(table, rows.where(F.col("_load_year") == y).drop("_load_year"))

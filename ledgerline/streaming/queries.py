@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.contracts import CUSTOMERS, ORDERS, RETURNS
 from ledgerline.plans.tables import table_view
-from ledgerline.sinks.tables import SnapshotTable
+from ledgerline.sinks.tables import KeyedTable
 from ledgerline.sources.feeds import shared_dir
 from ledgerline.streaming import jobs
 
@@ -64,6 +64,6 @@ def stream_customer_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The customer dimension kept current from the customer stream."""
     out, ckpt = _dirs(spark, "stream-customer-upsert")
     jobs.stream_customer_upsert(jobs.read_feed_stream(spark, root, CUSTOMERS), f"{out}/customers", ckpt)
-    return table_view(SnapshotTable(spark, f"{out}/customers"), CUSTOMERS).select(
+    return table_view(KeyedTable(spark, f"{out}/customers", CUSTOMERS.key), CUSTOMERS).select(
         "customer_id", "signup_date", "country", "customer_tier", "email", F.col("updated_at")
     )

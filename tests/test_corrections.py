@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.money import ratio
 from ledgerline.functions.parse import DECIMAL_TEXT, WHOLE_TEXT
-from ledgerline.sinks.tables import SnapshotTable
+from ledgerline.sinks.tables import KeyedTable
 from ledgerline.sinks.writers import write_csv
 from ledgerline.streaming import jobs
 
@@ -32,7 +32,7 @@ def test_csv_keeps_spaces(spark, scratch_dir):
 
 
 def test_only_a_missing_path_is_an_empty_table(spark, scratch_dir, monkeypatch):
-    table = SnapshotTable(spark, f"{scratch_dir}/table")
+    table = KeyedTable(spark, f"{scratch_dir}/table", "id")
     assert table.read() is None
 
     def broken(self, *paths, **options):

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.contracts import CUSTOMERS, FEEDS, ORDERS
 from ledgerline.operators import quality
-from ledgerline.plans import incremental, tables
+from ledgerline.plans import incremental, tables, versions
 from ledgerline.plans.commerce import FACT_COLUMNS, Commerce
-from ledgerline.sinks.tables import SnapshotTable, merge_latest
+from ledgerline.sinks.tables import KeyedTable, merge_latest
 from ledgerline.sinks.writers import write_partitioned_parquet
 from tests import golden
 from tests.conftest import feed_root
@@ -66,23 +66,6 @@ def test_grouping_does_not_change_result(spark, tmp_path):
     assert a.exceptAll(b).count() == 0 and a.count() == b.count()
 
 
-def test_batched_merges_equal_one_merge_and_rerun_changes_nothing(spark, tmp_path):
-    c = _feeds(spark)
-    one = tables.merge_feed_into(spark, c, CUSTOMERS, str(tmp_path / "one"), batches_by=None)
-    rows = tables.normalised_arrivals(c, CUSTOMERS)
-    cols = ["customer_id", *tables.TABLE_VALUES[CUSTOMERS.feed], "loaded_at", "source_file", "source_line"]
-    many = SnapshotTable(spark, str(tmp_path / "many"))
-    for day in sorted({r[0] for r in rows.select(F.to_date("loaded_at")).collect()}):
-        merge_latest(many, rows.where(F.to_date("loaded_at") == day), "customer_id",
-                     ("loaded_at", "source_file", "source_line"), cols)
-    assert one.read().exceptAll(many.read()).count() == 0
-    version = many.version()
-    assert merge_latest(many, rows, "customer_id", ("loaded_at", "source_file", "source_line"), cols) is False
-    assert many.version() == version
-    latest = {r["customer_id"]: r["customer_tier"] for r in tables.table_view(many, CUSTOMERS).collect()}
-    assert latest["C2"] == "gold"
-
-
 def _partition_files(path):
     out = {}
     for d, _, names in os.walk(path):
@@ -93,6 +76,46 @@ def _partition_files(path):
     return out
 
 
+def test_batched_merges_equal_one_merge_and_rerun_changes_nothing(spark, tmp_path):
+    c = _feeds(spark)
+    one = tables.merge_feed_into(spark, c, CUSTOMERS, str(tmp_path / "one"), batches_by=None, count_as="versions")
+    rows = tables.normalised_arrivals(c, CUSTOMERS)
+    order = ("loaded_at", "source_file", "source_line")
+    cols = ["customer_id", *tables.TABLE_VALUES[CUSTOMERS.feed], *order]
+    many = KeyedTable(spark, str(tmp_path / "many"), "customer_id")
+    days = sorted({r[0] for r in rows.select(F.to_date("loaded_at")).collect()})
+    for day in days:
+        assert merge_latest(many, rows.where(F.to_date("loaded_at") == day), order, cols, count_as="versions")
+    assert one.read().exceptAll(many.read()).count() == 0 and one.read().count() == many.read().count()
+    files = _partition_files(many.path)
+    assert merge_latest(many, rows, order, cols, count_as="versions") is False
+    assert _partition_files(many.path) == files
+    latest = {r["customer_id"]: r["customer_tier"] for r in tables.table_view(many, CUSTOMERS).collect()}
+    assert latest["C2"] == "gold"
+
+
+def test_a_small_merge_leaves_other_folders_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), "id")
+    rows = spark.range(500).select("id", F.lit(1).alias("at"), F.col("id").alias("value"))
+    merge_latest(table, rows, ["at"], ["value"])
+    before = _partition_files(table.path)
+    merge_latest(table, spark.createDataFrame([(7, 2, 70), (8, 0, 80)], rows.schema), ["at"], ["value"])
+    after = _partition_files(table.path)
+    rewritten = {f.rsplit("/", 2)[1] for f in before.keys() - after.keys()}
+    assert rewritten == {f"key_bucket={b}" for b in table.touched(rows.where("id = 7"))}
+    assert all(after[f] == t for f, t in before.items() if f in after)
+    assert {r["id"]: r["value"] for r in table.read().collect()} == {i: i for i in range(500)} | {7: 70}
+
+
+def test_histories_merge_again_without_a_change(spark, tmp_path):
+    c = _feeds(spark)
+    table = versions.customer_history_table(c, str(tmp_path / "history"))
+    want, files = {tuple(r) for r in versions.customer_history_scd2(c).collect()}, _partition_files(table.path)
+    assert {tuple(r) for r in table.read().select(*versions.HISTORY_COLUMNS).collect()} == want
+    versions.merge_customer_history(table, versions.normalised_arrivals(c, CUSTOMERS))
+    assert _partition_files(table.path) == files
+
+
 def test_partition_refresh_rewrites_only_changed_months(spark, tmp_path):
     c = Commerce(spark, feed_root("sf0.01"))
     path = str(tmp_path / "fact")
