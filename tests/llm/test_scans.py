@@ -82,3 +82,10 @@ def test_secret_rules_and_random_tokens(spark):
     assert sum("random" in found[i]["spans"] for i in range(n, n + 60)) >= 57
     assert not any("random" in found[i]["spans"] for i in range(n + 60, len(found)))
     assert report_secrets(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_a_part_of_the_documents_is_enough_to_learn(spark):
+    random.seed(9)
+    rows = [(i, f"call +1 (212) 555-{random.randint(1000, 9999)} now" if i % 2 else f"part no{random.randint(10**8, 10**9)}x in stock") for i in range(4000)]
+    docs = spark.createDataFrame(rows, DOCS)
+    assert fit_selector(docs, sample_docs=400).model is not None
