@@ -26,6 +26,13 @@ CORE = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def computed_not_read_back(monkeypatch):
+    """Queries that return what they wrote show the plan that computes it instead."""
+    monkeypatch.setattr(queries, "_written", lambda df, name: df)
+    monkeypatch.setattr(queries.job, "publish_fact", lambda feeds, path: (feeds.fact, None))
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
