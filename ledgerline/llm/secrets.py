@@ -5,10 +5,12 @@ Besides, every long token is tested. Its encoding is inferred from its
 characters. A random string of that encoding passes three tests: chi-squared
 uniformity over the alphabet, the number of runs of one character class, and
 the serial correlation of neighbouring characters. Short readable tokens can
-pass such tests too. So each token also gets the probability that a readable
-one of its length looks so mixed, and these probabilities are cut by the
-Benjamini-Hochberg rule over all tokens of the corpus, which bounds the share
-of false finds at any length.
+pass such tests too. So each token is also tested against readable text: how
+much likelier are its characters, its runs and its neighbours if they are
+random? The inverse of that ratio bounds the probability that a readable token
+of its length looks so random. These bounds are cut by the Benjamini-Hochberg
+rule over all tokens of the corpus, which limits the share of false finds at
+any length.
 """
 
 from __future__ import annotations
@@ -41,8 +43,19 @@ ALPHABETS = {
     "base62": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_=",
 }
-#: How often the character class changes from one character to the next in readable tokens, such as names with numbers.
-READABLE_CHANGES = 0.12
+#: All characters that a token may hold.
+CHARACTERS = ALPHABETS["decimal"] + ALPHABETS["lower"] + ALPHABETS["upper"] + "+/-_="
+#: Letters of English text, in percent.
+LETTER_SHARES = {
+    "a": 8.2, "b": 1.5, "c": 2.8, "d": 4.3, "e": 12.7, "f": 2.2, "g": 2.0, "h": 6.1, "i": 7.0, "j": 0.15, "k": 0.77, "l": 4.0, "m": 2.4,
+    "n": 6.7, "o": 7.5, "p": 1.9, "q": 0.095, "r": 6.0, "s": 6.3, "t": 9.1, "u": 2.8, "v": 0.98, "w": 2.4, "x": 0.15, "y": 2.0, "z": 0.074,
+}
+#: The part of readable letters that may come from anywhere, such as other languages and abbreviations.
+FOREIGN = 0.2
+#: In readable tokens, how often a character has the class of the one before, and a vowel follows a vowel or a consonant.
+SAME_CLASS, VOWEL_AFTER_VOWEL, VOWEL_AFTER_CONSONANT = 0.85, 0.2, 0.5
+#: How often a digit repeats the one before, or is the next higher one, in ordinary numbers.
+SAME_DIGIT, NEXT_DIGIT = 0.2, 0.12
 #: Steps of the common logarithm in which probabilities are counted, and the smallest one told apart.
 STEP, MOST = 0.1, 60.0
 
@@ -57,10 +70,24 @@ def rule_spans(text: Column) -> dict[str, Column]:
     }
 
 
-def _log_tail(z: Column) -> Column:
-    """-log10 of the normal distribution's upper tail, by a quadratic fit of its logarithm; 0.3 at most below the mean."""
-    above = F.greatest(z, F.lit(0.0))
-    return (0.717 * above + 0.416 * above * above + math.log(2)) / math.log(10)
+def _readable_neighbours() -> list[float]:
+    """-log10 of the probability that one character follows another in readable text, for all pairs of CHARACTERS."""
+    shares = {c: (1 - FOREIGN) * share / sum(LETTER_SHARES.values()) + FOREIGN / 26 for c, share in LETTER_SHARES.items()}
+    vowels = sum(shares[c] for c in "aeiouy")
+    kind = lambda c: "digit" if c.isdigit() else "lower" if c.islower() else "upper" if c.isupper() else "sign"
+
+    def probability(a: str, b: str) -> float:
+        same = SAME_CLASS if kind(a) == kind(b) else (1 - SAME_CLASS) / 3
+        if b.isdigit():
+            step = (int(b) - int(a)) % 10 if a.isdigit() else None
+            return same * (0.1 if step is None else {0: SAME_DIGIT, 1: NEXT_DIGIT}.get(step, (1 - SAME_DIGIT - NEXT_DIGIT) / 8))
+        if not b.isalpha():
+            return same / 5
+        vowel = vowels if not a.isalpha() else VOWEL_AFTER_VOWEL if a.lower() in "aeiouy" else VOWEL_AFTER_CONSONANT
+        letter = shares[b.lower()]
+        return same * (vowel * letter / vowels if b.lower() in "aeiouy" else (1 - vowel) * letter / (1 - vowels))
+
+    return [-math.log10(probability(a, b)) for a in CHARACTERS for b in CHARACTERS]
 
 
 def _changes(alphabet: str) -> float:
@@ -78,11 +105,13 @@ def _neighbours(values: Column, combine) -> Column:
 
 
 def battery(token: Column, limit: float) -> Column:
-    """Whether ``token`` passes as random, and -log10 of the probability that a readable one is as mixed.
+    """Whether ``token`` passes as random, and -log10 of the bound on the probability that a readable one looks so random.
 
     Each test's statistic is turned into a normal score; the token passes if
-    all scores are within ``limit``. A token of one character class, such as a
-    long word, can't be told from a readable one and isn't tested further.
+    all scores are within ``limit``. The evidence against readable text is the
+    likelihood ratio of the same three properties: how evenly characters are
+    used, how often their class changes, and how they follow each other.
+    Tokens of one class have no runs to test, so that the other two decide.
     """
     letters = ALPHABETS["lower"] + ALPHABETS["upper"]
     kinds = F.translate(token, "0123456789" + letters + "+/-_=", "0" * 10 + "a" * 26 + "A" * 26 + "-" * 5)
@@ -90,10 +119,14 @@ def battery(token: Column, limit: float) -> Column:
     fits = lambda a: F.regexp_like(token, F.lit(f"^[{a.replace('-', chr(92) + '-')}]+$"))
     inferred = F.coalesce(*[F.when(fits(a), encoding(a)) for a in ALPHABETS.values()], encoding(ALPHABETS["base64"]))
     chars = lambda text: F.filter(F.split(text, ""), lambda c: c != "")
+    readable = F.split(F.lit(" ".join(f"{x:.3f}" for x in _readable_neighbours())), " ").cast("array<double>")
 
     def prepared(t: Column) -> Column:
         codes = F.transform(chars(token), lambda c: F.instr(t["alphabet"], c).cast("double"))
-        return F.struct(t["k"].alias("k"), t["changes"].alias("expected"), codes.alias("codes"), _neighbours(chars(kinds), lambda a, b: (a != b).cast("double")).alias("changes"))
+        places = F.transform(chars(token), lambda c: F.instr(F.lit(CHARACTERS), c) - 1)
+        ratio = _neighbours(places, lambda a, b: F.get(readable, a * len(CHARACTERS) + b) - F.log10(t["k"]))
+        changes = _neighbours(chars(kinds), lambda a, b: (a != b).cast("double"))
+        return F.struct(t["k"].alias("k"), t["changes"].alias("expected"), codes.alias("codes"), changes.alias("changes"), ratio.alias("ratio"))
 
     def tests(t: Column) -> Column:
         k, codes, n = t["k"], t["codes"], F.size(t["codes"]).cast("double")
@@ -106,13 +139,11 @@ def battery(token: Column, limit: float) -> Column:
         # Correlation of each character's place in the alphabet with the next one's.
         off = let(_total(codes) / n, lambda mean: F.transform(codes, lambda c: c - mean))
         serial = let(off, lambda x: _neighbours(x, lambda a, b: a * b) / (_total(F.transform(x, lambda c: c * c)) + 1e-9)) * F.sqrt(n)
-        readable = (t["changes"] - (n - 1) * READABLE_CHANGES) / F.sqrt((n - 1) * READABLE_CHANGES * (1 - READABLE_CHANGES))
         passes = (F.abs(runs) < limit) & (uniform < limit) & (F.abs(serial) < limit)
-        return F.struct(passes.alias("passes"), F.least(_log_tail(readable), F.lit(MOST)).alias("mixed"))
+        evidence = F.greatest(F.least(t["ratio"], F.lit(MOST)), F.lit(0.0))
+        return F.struct(passes.alias("passes"), evidence.alias("evidence"))
 
-    tested = let(let(inferred, prepared), tests)
-    one_class = F.regexp_like(kinds, F.lit(r"^(.)\1*$"))
-    return F.when(one_class, F.struct(F.lit(False).alias("passes"), F.lit(0.0).alias("mixed"))).otherwise(tested)
+    return let(let(inferred, prepared), tests)
 
 
 def _cutoff(tokens: DataFrame, false_share: float) -> float:
@@ -121,7 +152,7 @@ def _cutoff(tokens: DataFrame, false_share: float) -> float:
     ``tokens`` has one row per tested token. They are counted by steps of the
     logarithm, so that a few hundred rows reach this function at any size.
     """
-    by_step = F.floor(F.when(F.col("passes"), F.col("mixed")).otherwise(0.0) / STEP)
+    by_step = F.floor(F.when(F.col("passes"), F.col("evidence")).otherwise(0.0) / STEP)
     counts = sorted(tokens.groupBy(by_step.cast("int").alias("step")).agg(F.count(F.lit(1))).collect(), reverse=True)
     total, found, best = sum(n for _, n in counts), 0, math.inf
     for step, n in counts:
@@ -149,7 +180,7 @@ def report_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", lea
     found = materialise(rows.select("_key", parts.alias("p")).select("_key", "p.rules", "p.tokens"), "secret-spans")
 
     cutoff = _cutoff(found.select(F.explode("tokens").alias("t")).select("t.test.*"), false_share)
-    chosen = F.filter("tokens", lambda x: x["test"]["passes"] & (x["test"]["mixed"] >= float(cutoff)))
+    chosen = F.filter("tokens", lambda x: x["test"]["passes"] & (x["test"]["evidence"] >= float(cutoff)))
     count = lambda i: F.size(F.filter("rules", lambda x: x["kind"] == i)).cast("bigint")
     return found.select(
         F.col("_key").alias(key), *[count(i).alias(f"n_{k}") for i, k in enumerate(KINDS[:3])],

@@ -11,7 +11,7 @@ import re
 import string
 
 from ledgerline.llm.personal import Selector, fit_selector, redact, report_personal
-from ledgerline.llm.secrets import report_secrets
+from ledgerline.llm.secrets import ALPHABETS, report_secrets
 
 DOCS = "doc_id bigint, text string"
 DIGEST = lambda found, kinds: hashlib.sha256(",".join(f"{kinds[k]}:{a}:{b}" for a, k, b in sorted(found)).encode()).hexdigest()
@@ -84,6 +84,19 @@ def test_secret_rules_and_random_tokens(spark):
     assert report_secrets(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_random_keys_of_every_encoding(spark):
+    random.seed(11)
+    keys = [(name, "".join(random.choices(letters, k=40))) for name, letters in ALPHABETS.items() if name != "hex" for _ in range(50)]
+    readable = ["internationalization", "thequickbrownfoxjumpsoverthelazydogs", "Donaudampfschifffahrtsgesellschaft", "THIS_IS_A_LONG_CONSTANT_NAME", "getUserAccountByEmailAddress"]
+    readable += ["abcdefghijklmnopqrstuvwxyz", "12345678901234567890", "20240517103000123", "00000000000000000000000000000001", "2001-2002-2003-2004", "usr/local/share/applications"]
+    readable += ["antidisestablishmentarianism", "pneumonoultramicroscopicsilicovolcanoconiosis", "ACGTTGCAACGTAGCTAGCTAGGATCCATGCA", "4111111111111111", "state-of-the-art-solutions"]
+    docs = spark.createDataFrame(list(enumerate([f"see {t} there" for t in [k for _, k in keys] + readable * 20])), DOCS)
+    found = {r["doc_id"]: r["spans"] for r in report_secrets(docs).collect()}
+    for name in {n for n, _ in keys}:  # digits alone are also hexadecimal, so that a rule finds them
+        assert sum(found[i] != "" for i, (n, _) in enumerate(keys) if n == name) >= 45, name
+    assert not [t for i, t in enumerate(readable) if "random" in found[len(keys) + i]]
+
+
 def test_a_part_of_the_documents_is_enough_to_learn(spark):
     random.seed(9)
     rows = [(i, f"call +1 (212) 555-{random.randint(1000, 9999)} now" if i % 2 else f"part no{random.randint(10**8, 10**9)}x in stock") for i in range(4000)]
