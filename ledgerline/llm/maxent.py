@@ -1,15 +1,20 @@
 """Scoring texts with a hashed maximum-entropy language model.
 
-The probability of a word is that of its class, given the words before, times
-that of the word within its class. Classes come from the word itself: the most
-frequent words have one each, and others are grouped by their last letters. The
-first factor is a softmax over hashed features: the last word, the last two,
-and the one before the last. Its weights are trained by gradient updates on
-every partition of the corpus at once and then averaged. The second factor is
-add-one smoothed from exact word counts over the whole corpus.
-
-Counts of the most frequent words travel to every task as a table of bounded
-size. The others are joined as (document, word) pairs.
+Words are sorted into nested classes. The end, the most frequent words and
+groups of endings are the first; each group of endings is split by the word's
+hash, several times on a large vocabulary. The probability of a word is the
+product of a softmax at each of these steps, and of the word's share of its
+last group. Every softmax has hashed features of the words before: the last,
+the last two, and the one before the last, each together with the step's
+class. So context also tells words of one class apart. Weights are trained by
+gradient updates on every partition of the corpus at once and then averaged.
+The shares in the last groups are add-one smoothed from exact word counts over
+the whole corpus.
+
+The last groups and the weights both grow with the square root of the
+vocabulary: a billion different words take some 70 MB in every task. Counts of
+the most frequent words travel to every task as a table of bounded size. The
+others are joined as (document, word) pairs.
 """
 
 from __future__ import annotations
@@ -27,9 +32,8 @@ from ledgerline.llm.common import pieces, utf8
 from ledgerline.llm.tokens import lower_ascii, mix, span_hashes, word_spans
 from ledgerline.operators.sequence import materialise
 
-#: Rows of the weight table, and classes: the end, frequent words, endings.
-ROWS, FREQUENT, ENDINGS = 1 << 14, 15, 16
-CLASSES = 1 + FREQUENT + ENDINGS
+#: Choices of every softmax; the first one's are the end, frequent words and groups of endings.
+WIDTH, FREQUENT, ENDINGS = 16, 7, 8
 #: Words whose counts every task holds.
 HEAD = 1 << 16
 END, START = np.uint64(1), np.uint64(2)
@@ -47,21 +51,32 @@ def read_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass
 class Vocabulary:
-    """Exact counts: totals, each class's totals, and the most frequent words."""
+    """Exact counts: the training texts, the most frequent words, and the totals of each last group.
+
+    Groups 0 to FREQUENT are the end and the most frequent words. Each ending
+    has WIDTH ** ``depth`` groups after them, numbered by the word's last bits.
+    """
 
-    tokens: int
-    types: int
     texts: int
+    depth: int
     words: np.ndarray
     counts: np.ndarray
     frequent: np.ndarray
-    class_tokens: np.ndarray
-    class_types: np.ndarray
-
-    def classes(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        place = np.minimum(np.searchsorted(self.frequent, words), len(self.frequent) - 1) if len(self.frequent) else None
-        other = 1 + FREQUENT + endings.astype(np.int64)
-        return other if place is None else np.where(self.frequent[place] == words, 1 + place, other)
+    group_tokens: np.ndarray
+    group_types: np.ndarray
+
+    @property
+    def rows(self) -> int:
+        """Rows of the weight table: a power of two, growing with the square root of the vocabulary."""
+        return 1 << max(14, math.ceil(math.log2(32 * math.sqrt(self.group_types.sum() + 1))))
+
+    def groups(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        splits = WIDTH**self.depth
+        other = 1 + FREQUENT + endings.astype(np.int64) * splits + (words & np.uint64(splits - 1)).astype(np.int64)
+        if not len(self.frequent):
+            return other
+        place = np.minimum(np.searchsorted(self.frequent, words), len(self.frequent) - 1)
+        return np.where(self.frequent[place] == words, 1 + place, other)
 
     def head_counts(self, words: np.ndarray) -> np.ndarray:
         """The count of each frequent word, and 0 for others."""
@@ -70,6 +85,16 @@ class Vocabulary:
         place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         return np.where(self.words[place] == words, self.counts[place], 0)
 
+    def bias(self) -> np.ndarray:
+        """For each class that is split, the log shares of its parts without context; the first is the whole."""
+        levels, below = [], self.group_tokens[1 + FREQUENT :]
+        for _ in range(self.depth):
+            levels.insert(0, below.reshape(-1, WIDTH))
+            below = levels[0].sum(axis=1)
+        levels.insert(0, np.concatenate([self.group_tokens[: 1 + FREQUENT], below])[None])
+        counts = np.concatenate(levels)
+        return np.log((counts + 1) / (counts.sum(axis=1, keepdims=True) + WIDTH)).astype(np.float32)
+
 
 def count_words(docs: DataFrame) -> tuple[DataFrame, Vocabulary]:
     """The table (word, ending, n) of all words in the column ``text``, and what is drawn from it."""
@@ -82,88 +107,122 @@ def count_words(docs: DataFrame) -> tuple[DataFrame, Vocabulary]:
 
     table = docs.select("text").mapInArrow(count, "word bigint, ending int, n bigint").groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n"))
     table = materialise(table, "word-counts")
-    texts = docs.count()
-    totals = np.zeros((ENDINGS, 2), np.int64)
-    for row in table.groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("types")).collect():
-        totals[row["ending"]] = row["n"], row["types"]
+    texts, types = docs.count(), table.count()
+    depth = max(1, math.ceil(math.log(math.sqrt(types + 1) / ENDINGS, WIDTH)))
+    splits = WIDTH**depth
+    group = (F.col("ending") * splits + F.pmod("word", F.lit(splits))).alias("group")
+    totals = table.groupBy(group).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("types")).toArrow()
+    group_tokens, group_types = np.zeros((2, 1 + FREQUENT + ENDINGS * splits), np.int64)
+    at = 1 + FREQUENT + totals["group"].to_numpy()
+    group_tokens[at], group_types[at] = totals["n"].to_numpy(), totals["types"].to_numpy()
     head = table.orderBy(F.col("n").desc(), "word").limit(HEAD).toArrow()
     words, counts, endings = head["word"].to_numpy().view(np.uint64), head["n"].to_numpy(), head["ending"].to_numpy()
+    # The most frequent words leave their groups for one of their own.
     top = np.argsort(words[:FREQUENT])
-    class_tokens, class_types = np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64)
-    class_tokens[0], class_types[0] = texts, int(texts > 0)
-    class_tokens[1 : 1 + len(top)], class_types[1 : 1 + len(top)] = counts[top], 1
-    for i in range(len(top)):
-        totals[endings[i]] -= counts[i], 1
-    class_tokens[1 + FREQUENT :], class_types[1 + FREQUENT :] = totals.T
+    vocabulary = Vocabulary(texts, depth, words[:0], counts[:0], words[:0], group_tokens, group_types)
+    left = vocabulary.groups(words[top], endings[top])
+    np.subtract.at(group_tokens, left, counts[top])
+    np.subtract.at(group_types, left, 1)
+    group_tokens[0], group_types[0] = texts, int(texts > 0)
+    group_tokens[1 : 1 + len(top)], group_types[1 : 1 + len(top)] = counts[top], 1
     by = np.argsort(words)
-    vocabulary = Vocabulary(int(class_tokens.sum()), int(class_types.sum()), texts, words[by], counts[by], words[top], class_tokens, class_types)
+    vocabulary.words, vocabulary.counts, vocabulary.frequent = words[by], counts[by], words[top]
     return table, vocabulary
 
 
-def contexts(words: np.ndarray, classes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's class, with an end after every text, and the weight rows of its three features."""
+def contexts(words: np.ndarray, groups: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's group, with an end after every text, and the hashes of its three features."""
     n, texts = len(words) + len(at) - 1, np.arange(len(at) - 1)
     place = np.arange(len(words)) + np.repeat(texts, np.diff(at))
-    token, kind = np.full(n + 2, END, np.uint64), np.zeros(n, np.int64)
-    token[place + 2], kind[place] = words, classes
+    token, group = np.full(n + 2, END, np.uint64), np.zeros(n, np.int64)
+    token[place + 2], group[place] = words, groups
     first = at[:-1] + texts  # each text's first token
     token[0] = token[1] = START
     back1, back2 = token[1 : n + 1].copy(), token[:n].copy()
     back1[first] = back2[first] = START
     second = first + 1
     back2[second[second < n]] = START
-    features = np.stack([mix(back1 + np.uint64(11)), mix(back1 * np.uint64(3) + mix(back2)), mix(back2 + np.uint64(13))])
-    return kind, (features % np.uint64(ROWS)).astype(np.int64)
+    return group, np.stack([mix(back1 + np.uint64(11)), mix(back1 * np.uint64(3) + mix(back2)), mix(back2 + np.uint64(13))])
+
 
+def choices(groups: np.ndarray, features: np.ndarray, depth: int, rows: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The steps from the whole vocabulary down to each token's group.
 
-def log_softmax(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Log probabilities of all classes for each token."""
+    Each step gives the tokens it concerns, the class that is split, the part
+    that was chosen, and the weight rows of the features.
+    """
+    splits = WIDTH**depth
+    inner = np.flatnonzero(groups > FREQUENT)
+    path = groups[inner] - 1 - FREQUENT
+    first = groups.copy()
+    first[inner] = 1 + FREQUENT + path // splits
+    mask = np.uint64(rows - 1)
+    yield np.arange(len(groups)), np.zeros(len(groups), np.int64), first, (features & mask).astype(np.int64)
+    features, before = features[:, inner], 1
+    for level in range(1, depth + 1):
+        part = path // WIDTH ** (depth - level)
+        node = before + part // WIDTH
+        # The class moves each feature to another row.
+        turned = (features >> np.uint64(7)) + node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        yield inner, node, part % WIDTH, ((turned ^ (turned >> np.uint64(32))) & mask).astype(np.int64)
+        before += ENDINGS * WIDTH ** (level - 1)
+
+
+def part_scores(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Each token's scores of all parts, from its rows of ``weights`` and its own ``bias``; a softmax makes them probabilities."""
     scores = weights[features[0]]
     scores += weights[features[1]]
     scores += weights[features[2]]
     scores += bias
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    return np.clip(scores, -60, 60, out=scores)
 
 
-def class_bias(vocabulary: Vocabulary) -> np.ndarray:
-    return np.log((vocabulary.class_tokens + 1) / (vocabulary.class_tokens.sum() + CLASSES)).astype(np.float32)
+def log_chosen(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The log probability of each token's chosen part."""
+    picked = scores[np.arange(len(chosen)), chosen]
+    return picked - np.log(np.exp(scores, out=scores) @ np.ones(WIDTH, np.float32))
 
 
-def train(docs: DataFrame, vocabulary: Vocabulary, rate: float = 0.7, batch_tokens: int = 1 << 15) -> np.ndarray:
+def train(docs: DataFrame, vocabulary: Vocabulary, rate: float = 0.7, batch_tokens: int = 1 << 13) -> np.ndarray:
     """Weights from one pass over the column ``text``, averaged over the tasks by how often each saw a feature."""
     context = docs.sparkSession.sparkContext
-    shared, bias = context.broadcast(vocabulary), class_bias(vocabulary)
+    shared, size = context.broadcast(vocabulary), vocabulary.rows
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, seen, steps = np.zeros((ROWS, CLASSES), np.float32), np.zeros(ROWS, np.int64), 0
+        known, bias = shared.value, shared.value.bias()
+        weights, seen, steps = np.zeros((size, WIDTH), np.float32), np.zeros(size, np.int64), 0
         for batch in batches:
             for part in pieces(batch, "text"):
                 words, endings, at = read_words(part.column("text"))
-                kinds, features = contexts(words, shared.value.classes(words, endings), at)
-                for first in range(0, len(kinds), batch_tokens):
-                    kind, rows = kinds[first : first + batch_tokens], features[:, first : first + batch_tokens]
-                    gradient = -np.exp(log_softmax(weights, bias, rows))
-                    gradient[np.arange(len(kind)), kind] += 1
+                groups, hashes = contexts(words, known.groups(words, endings), at)
+                for first in range(0, len(groups), batch_tokens):
                     steps += 1
-                    for feature in rows:
-                        by = np.argsort(feature, kind="stable")
-                        ordered = feature[by]
-                        heads = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-                        times = np.diff(np.append(heads, len(ordered)))
-                        step = rate / math.sqrt(1 + steps / 20) / (times + 4)
-                        weights[ordered[heads]] += np.add.reduceat(gradient[by], heads, axis=0) * step[:, None].astype(np.float32)
-                        seen[ordered[heads]] += times
+                    cut = slice(first, first + batch_tokens)
+                    for _, node, chosen, rows in choices(groups[cut], hashes[:, cut], known.depth, size):
+                        gradient = part_scores(weights, bias[node], rows)
+                        np.exp(gradient, out=gradient)
+                        gradient /= -(gradient @ np.ones(WIDTH, np.float32))[:, None]
+                        gradient[np.arange(len(chosen)), chosen] += 1
+                        for feature in rows.astype(np.min_scalar_type(size - 1)):  # narrow numbers sort faster
+                            by = np.argsort(feature, kind="stable")
+                            ordered = feature[by]
+                            heads = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
+                            if not len(heads):
+                                continue
+                            times = np.diff(np.append(heads, len(ordered)))
+                            step = rate / math.sqrt(1 + steps / 20) / (times + 4)
+                            weights[ordered[heads]] += np.add.reduceat(gradient[by], heads, axis=0) * step[:, None].astype(np.float32)
+                            seen[ordered[heads]] += times
         used = np.flatnonzero(seen)
         scaled = weights[used] * seen[used, None].astype(np.float32)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used]), *(pa.array(scaled[:, k]) for k in range(CLASSES))], ["row", "seen", *names])
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used]), *(pa.array(scaled[:, k]) for k in range(WIDTH))], ["row", "seen", *names])
 
-    names = [f"w{k}" for k in range(CLASSES)]
+    names = [f"w{k}" for k in range(WIDTH)]
     schema = "row bigint, seen bigint, " + ", ".join(f"{c} float" for c in names)
     # A few trainers for each core: every one returns a table of weights, which are summed by row.
     trained = docs.select("text").coalesce(2 * context.defaultParallelism).mapInArrow(run, schema)
     summed = trained.groupBy("row").agg(F.sum("seen").alias("seen"), *[F.sum(c).alias(c) for c in names]).toArrow()
-    weights = np.zeros((ROWS, CLASSES), np.float32)
+    weights = np.zeros((size, WIDTH), np.float32)
     if summed.num_rows:
         weights[summed["row"].to_numpy()] = np.stack([summed[c].to_numpy() for c in names], 1) / summed["seen"].to_numpy()[:, None]
     return weights
@@ -186,17 +245,17 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, weights = shared.value
-        bias = class_bias(known)
-        within = np.log10(known.class_tokens + known.class_types + 1)
+        bias, size = known.bias(), len(weights)
+        within = np.log10(known.group_tokens + known.group_types + 1)
         for batch in batches:
             for part in pieces(batch, "text"):
                 words, endings, at = read_words(part.column("text"))
-                kinds, features = contexts(words, known.classes(words, endings), at)
-                chosen = np.empty(len(kinds))
-                for first in range(0, len(kinds), 1 << 15):
-                    kind = kinds[first : first + (1 << 15)]
-                    chosen[first : first + len(kind)] = log_softmax(weights, bias, features[:, first : first + len(kind)])[np.arange(len(kind)), kind]
-                chosen = chosen / math.log(10) - within[kinds]
+                groups, hashes = contexts(words, known.groups(words, endings), at)
+                likely = -within[groups]
+                for first in range(0, len(groups), 1 << 13):
+                    cut = slice(first, first + (1 << 13))
+                    for tokens, node, chosen, rows in choices(groups[cut], hashes[:, cut], known.depth, size):
+                        likely[first + tokens] += log_chosen(part_scores(weights, bias[node], rows), chosen) / math.log(10)
                 counts, texts = known.head_counts(words), np.arange(len(at) - 1)
                 total = lambda x, at: np.diff(np.concatenate([[0], np.cumsum(x)])[at])
                 rest = np.flatnonzero(counts == 0)
@@ -205,7 +264,7 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
                 pairs = np.stack([owner[by].astype(np.uint64), words[rest][by]])
                 heads = np.flatnonzero(np.append(True, (pairs[:, 1:] != pairs[:, :-1]).any(axis=0))) if len(rest) else np.zeros(0, np.int64)
                 refs, n = part.column("ref"), len(texts)
-                own = [refs, part.column("key"), np.diff(at) + 1, total(np.log10(counts + 1), at), total(counts > 0, at), total(chosen, at + np.arange(len(at)))]
+                own = [refs, part.column("key"), np.diff(at) + 1, total(np.log10(counts + 1), at), total(counts > 0, at), total(likely, at + np.arange(len(at)))]
                 yield pa.RecordBatch.from_arrays([*own[:2], *(pa.array(x) for x in own[2:]), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())], fields)
                 if len(heads):
                     m = len(heads)
@@ -222,8 +281,9 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     rare = rare.groupBy("ref").agg(F.sum(F.col("n") * F.log10(F.col("c") + 1)).alias("more"), F.sum("n").alias("more_known"))
     joined = scored.where("word IS NULL").join(rare, "ref", "left")
     end = math.log10(vocabulary.texts + 1)
+    tokens, types = int(vocabulary.group_tokens.sum()), int(vocabulary.group_types.sum())
     counts = F.col("counts") + F.coalesce("more", F.lit(0.0)) + end
     return joined.select(
         F.col("key").alias(key), F.col("tokens").alias("n_tokens"), (F.col("known") + F.coalesce("more_known", F.lit(0)) + int(vocabulary.texts > 0)).cast("bigint").alias("n_known"),
-        F.lit(vocabulary.tokens).cast("bigint").alias("train_tokens"), (counts - F.col("tokens") * math.log10(vocabulary.tokens + vocabulary.types + 1)).alias("base_score"), (counts + F.col("model")).alias("score"),
+        F.lit(tokens).cast("bigint").alias("train_tokens"), (counts - F.col("tokens") * math.log10(tokens + types + 1)).alias("base_score"), (counts + F.col("model")).alias("score"),
     )

@@ -13,7 +13,7 @@ from ledgerline.llm.caps import CapFilters, near_vectors
 from ledgerline.llm.common import forest
 from ledgerline.operators.graph import components
 from ledgerline.llm.language import identify, learn_filters
-from ledgerline.llm.maxent import score_texts
+from ledgerline.llm.maxent import ENDINGS, FREQUENT, WIDTH, Vocabulary, choices, log_chosen, part_scores, score_texts
 from ledgerline.llm.simhash import fingerprint, near_duplicates, near_links
 from ledgerline.llm.warc import archive_round_trip, record, salvage
 
@@ -171,3 +171,32 @@ def test_scores(spark):
     held = range(300, 400)
     assert sum(found[i]["score"] for i in held) > sum(found[i]["base_score"] for i in held)
     assert all(r["score"] < 0 for r in score_texts(docs, training.where("false")).collect())
+
+
+def test_context_tells_words_of_one_class_apart(spark):
+    random.seed(12)
+    # Made-up words with the same ending, so that all begin in one class; each follows its own partner.
+    partner = {f"k{i}q": f"z{i}q" for i in range(40)}
+    text = lambda: " ".join(f"{k} {partner[k]}" for k in random.choices(list(partner), k=30))
+    training = spark.createDataFrame([(i, text()) for i in range(600)], DOCS)
+    keys = list(partner)
+    right = [(i, f"{k} {partner[k]}") for i, k in enumerate(keys)]
+    wrong = [(100 + i, f"{k} {partner[keys[i - 1]]}") for i, k in enumerate(keys)]
+    found = {r["doc_id"]: r for r in score_texts(spark.createDataFrame(right + wrong, DOCS), training).collect()}
+    assert sum(found[i]["score"] > found[100 + i]["score"] + 0.5 for i in range(40)) >= 36
+    assert sum(found[i]["score"] for i in range(40)) > sum(found[i]["base_score"] for i in range(40))
+
+
+def test_probabilities_of_all_words_add_up():
+    types = 300
+    words = np.random.default_rng(3).integers(0, 1 << 63, types).astype(np.uint64)
+    depth, splits = 2, WIDTH**2
+    tokens = np.random.default_rng(4).integers(0, 9, 1 + FREQUENT + ENDINGS * splits)
+    known = Vocabulary(5, depth, words[:0], words[:0].astype(np.int64), np.sort(words[:FREQUENT]), tokens, np.ones_like(tokens))
+    groups = np.arange(len(tokens))
+    weights = np.random.default_rng(5).standard_normal((known.rows, WIDTH)).astype(np.float32)
+    hashes = np.full((3, len(groups)), 12345678901234567, np.uint64)
+    likely, bias = np.zeros(len(groups)), known.bias()
+    for at, node, chosen, rows in choices(groups, hashes, depth, known.rows):
+        likely[at] += log_chosen(part_scores(weights, bias[node], rows), chosen)
+    assert abs(np.exp(likely).sum() - 1) < 1e-4
