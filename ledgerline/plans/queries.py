@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.contracts import CUSTOMERS, ORDER_LINES, ORDERS, RETURNS
-from ledgerline.plans import analytics, audits, events, identity, incremental, job, ledger, models, summaries, tables, versions
+from ledgerline.plans import analytics, audits, documents, erasure, events, identity, incremental, job, ledger, models, summaries, tables, versions
 from ledgerline.plans.commerce import ENRICHED_ORDER_COLUMNS, FACT_COLUMNS, Commerce
 from ledgerline.sinks.writers import publish_csv
 from ledgerline.sources.feeds import shared_dir
@@ -401,6 +401,16 @@ def net_sales_ledger(spark: SparkSession, root: str) -> DataFrame:
     return ledger.net_sales_ledger(_c(spark, root))
 
 
+def order_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every order as one JSON document with its lines and returns, as written and read back."""
+    return documents.publish_documents(documents.order_documents(_c(spark, root)), shared_dir(spark, "order-documents"))
+
+
+def inactive_customer_erasure(spark: SparkSession, root: str) -> DataFrame:
+    """Rows removed and masked in each feed file when long-inactive customers are erased from copies of the feeds."""
+    return erasure.erase_inactive(_c(spark, root))[2]
+
+
 # graph and models ----------------------------------------------------------------
 def customer_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
     """Customer ids grouped into persons through shared e-mail addresses."""
