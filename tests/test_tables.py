@@ -66,6 +66,13 @@ def test_grouping_does_not_change_result(spark, tmp_path):
     assert a.exceptAll(b).count() == 0 and a.count() == b.count()
 
 
+def test_files_are_listed_once_for_all_loads(spark, scratch_dir, monkeypatch):
+    listed, listing = [], incremental.FeedIngest.landed_files
+    monkeypatch.setattr(incremental.FeedIngest, "landed_files", staticmethod(lambda raw: listed.append(raw) or listing(raw)))
+    assert incremental.FeedIngest(spark, scratch_dir).run_until_done(_feeds(spark), max_files=1) == 3
+    assert len(listed) == len(FEEDS)
+
+
 def _partition_files(path):
     out = {}
     for d, _, names in os.walk(path):
