@@ -2,7 +2,7 @@
 
 Fixed rules find e-mail addresses, IP addresses, payment cards and phone
 numbers. Besides, generators with high recall propose every span that might be
-one. Gradient-boosted trees learn which of them are, from a bounded sample of
+one. Gradient-boosted trees learn which of them are, from all
 documents. What the rules found there is written in the other ways in which
 people write it, and set against numbers and names known to be something else.
 So the trees learn forms that no rule covers, and what the rules miss is never
@@ -171,33 +171,38 @@ class Selector:
         return F.lit(False) if not self.thresholds else self.margin(x["features"]) >= least
 
 
-def fit_selector(docs: DataFrame, text: str = "text", sample_docs: int = 10_000, precision: float = 0.99, trees: int = 8, depth: int = 3, seed: int = 11) -> Selector:
-    """Learn to tell personal data in any form from other numbers and names, from about ``sample_docs`` documents.
+def fit_selector(docs: DataFrame, text: str = "text", sample_docs: int | None = None, precision: float = 0.99, trees: int = 8, depth: int = 3, seed: int = 11) -> Selector:
+    """Learn to tell personal data in any form from other numbers and names, from all documents, or about ``sample_docs`` of them.
 
     The examples are the rules' matches, rewritten, and candidates known to be
-    something else. Candidates of which neither is known count for nothing. A
+    something else. Candidates of which neither is known count for nothing.
+    Examples with equal features are one weighted row, so that the table to learn
+    from grows with the forms that occur, not with the documents. A
     quarter of the documents is held back to calibrate the threshold of each
     kind: the lowest at which ``precision`` of the selected examples are
     personal data, where both sorts weigh the same. A kind without examples of
     both sorts, or without such a threshold, is not selected.
     """
-    share = min(1.0, sample_docs / max(1, docs.count()))
     draw = F.shiftrightunsigned(F.xxhash64(text, F.lit(seed)), 1)  # 63 bits, fine enough for any number of documents
-    rows = docs.select(F.col(text).alias("text"), draw.alias("draw")).where(F.col("draw") <= min(int(share * 2**63), 2**63 - 1))
+    rows = docs.select(F.col(text).alias("text"), draw.alias("draw"))
+    if sample_docs is not None:
+        share = min(1.0, sample_docs / max(1, docs.count()))
+        rows = rows.where(F.col("draw") <= min(int(share * 2**63), 2**63 - 1))
     found = rule_spans(F.col("text"))
     spans = F.concat(*[tagged(hits, i) for i, hits in enumerate(found.values())])
     rewrite = lambda kind: lambda x: _rewritten(kind, x)
     rewritten = F.concat(*[F.flatten(F.transform(hits, rewrite(kind))) for kind, hits in found.items()])
     examples = rows.select("draw", F.explode(F.concat(rewritten, _known_others(F.col("text"), spans))).alias("c"))
     examples = examples.select((F.pmod("draw", F.lit(4)) == 0).alias("held"), "c.kind", "c.label", F.array(*features(F.col("c"))).alias("x"))
-    sample = materialise(examples.select("held", "kind", "label", *[F.col("x")[i].alias(name) for i, name in enumerate(FEATURES)]), "pii-sample")
+    examples = examples.select("held", "kind", "label", *[F.col("x")[i].alias(name) for i, name in enumerate(FEATURES)])
+    sample = materialise(examples.groupBy(*examples.columns).agg(F.count(F.lit(1)).cast("double").alias("n")), "personal-examples")
     if len({(r["held"], r["label"]) for r in sample.select("held", "label").distinct().collect()}) < 4:
         return Selector()
     sample = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample)
-    model = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=seed).fit(sample.where("NOT held").select("features", "label"))
+    model = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=seed, weightCol="n").fit(sample.where("NOT held").select("features", "label", "n"))
     margin = F.round(Selector(model).margin(F.array(*FEATURES)), 2)
     # One row per kind and rounded margin: a bounded table, from the highest down.
-    counted = sorted(sample.where("held").groupBy("kind", margin.alias("m")).agg(F.sum(1 - F.col("label")), F.sum("label")).collect(), reverse=True)
+    counted = sorted(sample.where("held").groupBy("kind", margin.alias("m")).agg(F.sum((1 - F.col("label")) * F.col("n")), F.sum(F.col("label") * F.col("n"))).collect(), reverse=True)
     thresholds = {}
     for kind in (4, 5):
         steps = [(at, bad, good) for k, at, bad, good in counted if k == kind]

@@ -10,6 +10,8 @@ import random
 import re
 import string
 
+from pyspark.sql import functions as F
+
 from ledgerline.llm.personal import Selector, fit_selector, redact, report_personal
 from ledgerline.llm.secrets import ALPHABETS, report_secrets
 
@@ -102,3 +104,11 @@ def test_a_part_of_the_documents_is_enough_to_learn(spark):
     rows = [(i, f"call +1 (212) 555-{random.randint(1000, 9999)} now" if i % 2 else f"part no{random.randint(10**8, 10**9)}x in stock") for i in range(4000)]
     docs = spark.createDataFrame(rows, DOCS)
     assert fit_selector(docs, sample_docs=400).model is not None
+
+
+def test_every_document_counts_for_learning(spark):
+    """The few documents with phone numbers are learned from, wherever their hashes lie among those of 20,000 others."""
+    calls = spark.createDataFrame([(i, f"call +1 (212) 555-{i:04} now") for i in range(200)], DOCS)
+    calls = calls.where(F.shiftrightunsigned(F.xxhash64("text", F.lit(11)), 1) > 2**62)
+    others = spark.range(1000, 21_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("part no"), F.col("id") + 10**8, F.lit("x in stock")).alias("text"))
+    assert fit_selector(calls.union(others)).model is not None
