@@ -13,7 +13,6 @@ from __future__ import annotations
 import re
 import struct
 from collections.abc import Iterator
-from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -195,14 +194,15 @@ class _Identity:
         return 0, b""
 
 
-def encode_documents(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, model: bytes, text: str = "text", decoded: str | None = None) -> DataFrame:
     """``docs`` with ``piece_ids``, ending in an end id, and the source bytes of each piece.
 
     ``piece_starts`` and ``piece_ends`` are offsets in the text's UTF-8 bytes. A
-    NULL text is encoded as an empty one. All columns and rows stay; columns
-    with the new ones' names are replaced.
+    NULL text is encoded as an empty one. ``decoded`` names a further column for
+    the text that the ids stand for. All columns and rows stay; columns with the
+    new ones' names are replaced.
     """
-    shared, new = docs.sparkSession.sparkContext.broadcast(model), ("piece_ids", "piece_starts", "piece_ends")
+    shared, new = docs.sparkSession.sparkContext.broadcast(model), ["piece_ids", "piece_starts", "piece_ends", *([decoded] if decoded else [])]
     docs = docs.drop(*new)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,27 +213,29 @@ def encode_documents(docs: DataFrame, model: bytes, text: str = "text") -> DataF
                 found = [coder.aligned(t) for t in part.column(text).to_pylist()]
                 at = pa.array(np.cumsum([0, *(len(ids) for ids, _, _ in found)]), pa.int32())
                 arrays = [pa.ListArray.from_arrays(at, np.concatenate(values)) for values in zip(*found, strict=True)]
+                if decoded:
+                    arrays.append(pa.array([coder.decode(ids.tolist()) for ids, _, _ in found], pa.string()))
                 yield pa.RecordBatch.from_arrays([*part.columns, *arrays], [*part.schema.names, *new])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(run, f"{fields}, piece_ids array<int>, piece_starts array<bigint>, piece_ends array<bigint>")
+    fields += ", piece_ids array<int>, piece_starts array<bigint>, piece_ends array<bigint>"
+    return docs.mapInArrow(run, f"{fields}, `{decoded}` string" if decoded else fields)
 
 
 def digest_documents(docs: DataFrame, model: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row: the number of ids, and digests of the ids, joined by spaces, and of the decoded text."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    """Per row: the number of ids, digests of the ids, joined by spaces, and of the decoded text, and ``aligned``.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = PieceCoder(shared.value)
-        for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part, counts, ids, texts = batch.slice(first, 500), [], [], []
-                for n, joined, decoded in coder.digests(part.column("_text").to_pylist()):
-                    counts.append(n)
-                    ids.append(sha256(joined.encode()).hexdigest())
-                    texts.append(sha256(decoded).hexdigest())
-                yield pa.RecordBatch.from_arrays([part.column("_key"), pa.array(counts, pa.int64()), pa.array(ids), pa.array(texts)], ["_key", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
-    schema = f"_key {rows.schema['_key'].dataType.simpleString()}, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
-    return rows.mapInArrow(run, schema).withColumnRenamed("_key", key)
+    ``aligned`` tells whether the pieces' places in the source, one after the
+    other, make up the whole text.
+    """
+    rows = encode_documents(docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")), model, "_text", decoded="_decoded")
+    size = F.size("piece_ids")
+    follow = F.col("piece_starts") == F.concat(F.array(F.lit(0).cast("bigint")), F.slice("piece_ends", F.lit(1), size - 1))
+    whole = F.element_at("piece_ends", -1) == F.coalesce(F.octet_length("_text"), F.lit(0))
+    return rows.select(
+        F.col("_key").alias(key),
+        size.cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("piece_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("_decoded", 256).alias("decoded_sha256"),
+        (follow & whole).alias("aligned"),
+    )

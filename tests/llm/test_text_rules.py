@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -12,7 +13,7 @@ import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
 
 from ledgerline.llm.mixing import plan_mix
-from ledgerline.llm.pieces import CharacterMap, PieceCoder, encode_documents
+from ledgerline.llm.pieces import CharacterMap, PieceCoder, digest_documents, encode_documents
 from ledgerline.llm.queries import piece_model
 from ledgerline.llm.repetition import COUNTS, measure, repetition_rules
 
@@ -102,6 +103,17 @@ def test_pieces_equal_the_library(model):
         assert (n, joined, decoded.decode()) == (len(want), " ".join(map(str, want)), library.decode(want))
 
 
+def test_digests_come_from_aligned_pieces(spark, model):
+    library, texts = sentencepiece.SentencePieceProcessor(model_proto=model), [None, *odd_texts()[:60]]
+    found = digest_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert len(found) == len(texts)
+    for row in found:
+        ids = library.encode(texts[row["doc_id"]] or "", add_eos=True)
+        assert row["aligned"] and row["n_tokens"] == len(ids)
+        assert (row["ids_sha256"], row["decoded_sha256"]) == (sha(" ".join(map(str, ids))), sha(library.decode(ids)))
+
+
 def test_character_map_equals_the_library():
     library = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc")
     proto = sentencepiece_model_pb2.ModelProto.FromString(library.serialized_model_proto())
