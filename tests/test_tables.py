@@ -171,3 +171,8 @@ def test_month_extract_prunes_partitions(spark, tmp_path):
     want = c.fact.where((F.col("order_year") == 2024) & (F.col("order_month") == 11)).select(*FACT_COLUMNS)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
     assert incremental.read_fact_month(spark, str(tmp_path / "fact"), 1999, 1).count() == 0
+
+
+def test_orphans_shuffle_order_ids_once(spark):
+    plan = _feeds(spark).orphaned_lines._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 3
