@@ -22,6 +22,8 @@ from ledgerline.llm.tokens import mix
 #: Code points in an n-gram.
 GRAM = 4
 UNKNOWN = "und"
+#: Bytes of text whose n-grams are hashed at once; while that lasts, they take about eighty times as much memory.
+TEXT_BYTES = 1 << 18
 _tables: dict[str, np.ndarray] = {}
 
 
@@ -126,7 +128,7 @@ def learn_filters(labelled: DataFrame, text: str = "text", lang: str = "lang", s
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pieces(batch, "text"):
+            for part in pieces(batch, "text", 4 * TEXT_BYTES):  # larger, as each part's n-grams are counted apart
                 hashes, at, _ = grams(part.column("text"))
                 names, which = np.unique(np.asarray(part.column("lang").to_pylist(), object), return_inverse=True)
                 owner = np.repeat(which, np.diff(at))
@@ -143,6 +145,19 @@ def learn_filters(labelled: DataFrame, text: str = "text", lang: str = "lang", s
     return LanguageFilters.build(languages, [values[names == name] for name in languages])
 
 
+def label(batch: pa.RecordBatch, known: LanguageFilters, text: str, lang_name: str, score_name: str) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` with each text's language and score, a few texts at a time."""
+    for part in pieces(batch, text, TEXT_BYTES):
+        hashes, at, letters = grams(part.column(text))
+        n = part.num_rows
+        shares = known.shares(hashes, at) if known.languages else np.zeros((n, 1))
+        best = np.argmax(shares, axis=1)
+        valid = (letters > 0) & bool(known.languages)
+        names = np.where(valid, np.asarray(known.languages or [UNKNOWN], object)[best], UNKNOWN)
+        score = np.where(valid, shares[np.arange(n), best], 0.0)
+        yield pa.RecordBatch.from_arrays([*part.columns, pa.array(names, pa.string()), pa.array(score)], [*part.schema.names, lang_name, score_name])
+
+
 def identify(docs: DataFrame, filters: LanguageFilters, text: str = "text", lang_name: str = "lang_pred", score_name: str = "score") -> DataFrame:
     """``docs`` with the predicted language of every whole text and a score from 0 to 1.
 
@@ -154,17 +169,8 @@ def identify(docs: DataFrame, filters: LanguageFilters, text: str = "text", lang
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
         for batch in batches:
-            for part in pieces(batch, text):
-                hashes, at, letters = grams(part.column(text))
-                n = part.num_rows
-                shares = known.shares(hashes, at) if known.languages else np.zeros((n, 1))
-                best = np.argmax(shares, axis=1)
-                valid = (letters > 0) & bool(known.languages)
-                names = np.where(valid, np.asarray(known.languages or [UNKNOWN], object)[best], UNKNOWN)
-                score = np.where(valid, shares[np.arange(n), best], 0.0)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(names, pa.string()), pa.array(score)], [*part.schema.names, lang_name, score_name])
+            yield from label(batch, shared.value, text, lang_name, score_name)
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return docs.mapInArrow(predict, f"{fields}, {lang_name} string, {score_name} double")

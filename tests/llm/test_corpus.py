@@ -5,14 +5,16 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from ledgerline.llm.caps import CapFilters, near_vectors
 from ledgerline.llm.common import forest
 from ledgerline.operators.graph import components
-from ledgerline.llm.language import identify, learn_filters
+from ledgerline.llm.language import LanguageFilters, grams, identify, label, learn_filters
 from ledgerline.llm.maxent import ENDINGS, FREQUENT, WIDTH, Vocabulary, choices, log_chosen, part_scores, score_texts
 from ledgerline.llm.simhash import fingerprint, near_duplicates, near_links
 from ledgerline.llm.warc import archive_round_trip, record, salvage
@@ -79,6 +81,17 @@ def test_archives_round_trip(spark):
     assert archive_round_trip(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_large_batches_are_labelled_in_little_memory():
+    texts = pa.array(["made up words for this test " * 100] * 1500)  # 4 MB
+    known = LanguageFilters.build(["en"], [np.unique(grams(texts[:1])[0])])
+    tracemalloc.start()
+    labelled = [x for part in label(pa.RecordBatch.from_arrays([texts], ["text"]), known, "text", "lang", "score") for x in part["lang"].to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert labelled == ["en"] * 1500
+    assert peak < 60e6
+
+
 def test_languages_are_told_apart(spark):
     random.seed(1)
     syllables = {"en": ["the", "ing", "tion", "and", "er"], "fr": ["eau", "que", "é", "ment", "oi"]}
