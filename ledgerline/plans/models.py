@@ -95,6 +95,7 @@ def customer_segments(c: Commerce, k: int = 4, seed: int = 7, as_of: str = "2025
         F.log1p(F.col("frequency").cast("double")).alias("_freq"),
         F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0.0))).alias("_spend"),
     )
+    feats = materialise(feats, "segment-features")  # each stage's fit reads them again
     stages = [
         Imputer(inputCols=["_recency"], outputCols=["_recency_f"], strategy="median"),
         VectorAssembler(inputCols=["_recency_f", "_freq", "_spend"], outputCol="_raw"),

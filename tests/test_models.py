@@ -48,6 +48,21 @@ def test_segments_cover_buyers(spark):
     assert {r[0] for r in seg.select("segment").distinct().collect()} <= {0, 1, 2, 3}
 
 
+def test_segments_work_out_their_features_once(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def days(i):
+        seen.add(1)
+        return i * 7 % 100
+
+    made_up = spark.range(40).select(
+        F.concat(F.lit("C"), "id").alias("customer_id"), F.udf(days, "int")("id").alias("recency_days"), (F.col("id") % 5 + 1).alias("frequency"), F.col("id").alias("monetary")
+    )
+    monkeypatch.setattr(models, "customer_rfm", lambda c, as_of: made_up)
+    assert models.customer_segments(None).count() == 40
+    assert seen.value == 40
+
+
 def test_forecast_covers_the_next_quarter_of_every_country(spark):
     c = Commerce(spark, feed_root("sf0.01"))
     found = models.net_revenue_forecast(c).collect()
