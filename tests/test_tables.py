@@ -114,6 +114,16 @@ def test_a_small_merge_leaves_other_folders_alone(spark, tmp_path):
     assert {r["id"]: r["value"] for r in table.read().collect()} == {i: i for i in range(500)} | {7: 70}
 
 
+def test_a_later_load_is_merged_in_one_go(spark, tmp_path, monkeypatch):
+    table, staged = KeyedTable(spark, str(tmp_path / "table"), "id"), []
+    monkeypatch.setattr("ledgerline.sinks.tables.materialise", lambda df, purpose: staged.append(purpose) or df.localCheckpoint())
+    load = lambda at, ids: spark.range(*ids).select("id", F.lit(at).alias("at"), F.lit(at * 10).alias("value"))
+    for at, ids in ((1, (0, 50)), (2, (40, 60))):
+        assert merge_latest(table, load(at, ids), ["at"], ["value"], count_as="versions")
+    assert staged == []
+    assert {tuple(r) for r in table.read().select("id", "value", "versions").collect()} == {(i, 10 if i < 40 else 20, 2 if 40 <= i < 50 else 1) for i in range(60)}
+
+
 def test_histories_merge_again_without_a_change(spark, tmp_path):
     c = _feeds(spark)
     table = versions.customer_history_table(c, str(tmp_path / "history"))
