@@ -186,3 +186,8 @@ def test_month_extract_prunes_partitions(spark, tmp_path):
 def test_orphans_shuffle_order_ids_once(spark):
     plan = _feeds(spark).orphaned_lines._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") <= 3
+
+
+def test_lines_are_shuffled_once_for_the_fact(spark):
+    plan = _feeds(spark).joined_items._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(order_id" in plan and "hashpartitioning(item_id" not in plan
