@@ -83,3 +83,8 @@ def test_columns_are_profiled(spark):
     assert found["returns", "order_id"] == (8, 0, 0, 0, None, 0, None, None)
     assert found["returns", "return_date"] == (0, 8, 1, 1, "", 8, 0, 0)
     assert found["orders", "status"] == (0, 0, 0, 0, None, 0, None, None)
+
+
+def test_lines_are_cleaned_in_the_stated_number_of_tasks(spark):
+    lines = feeds(spark, order_items=[("I1", "O1", "P1", "1", "5", None, (1, 1))] * 2).clean_lines
+    assert lines.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) and lines.count() == 1
