@@ -85,6 +85,11 @@ def test_columns_are_profiled(spark):
     assert found["orders", "status"] == (0, 0, 0, 0, None, 0, None, None)
 
 
+def test_columns_are_counted_in_the_stated_number_of_tasks(spark, capsys):
+    feed_column_profile(feeds(spark)).explain()
+    assert capsys.readouterr().out.count("REPARTITION_BY_NUM") == 2 * len(FEEDS)
+
+
 def test_lines_are_cleaned_in_the_stated_number_of_tasks(spark):
     lines = feeds(spark, order_items=[("I1", "O1", "P1", "1", "5", None, (1, 1))] * 2).clean_lines
     assert lines.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) and lines.count() == 1
