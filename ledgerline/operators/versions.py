@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.relations import latest_by_key
+from ledgerline.operators.relations import dealt, latest_by_key
 from ledgerline.operators.sequence import previous_row
 
 
@@ -70,5 +70,9 @@ def history(
 
 
 def latest(df: DataFrame, key: str, order: Sequence[str], values: Sequence[str], count_as: str | None = None) -> DataFrame:
-    """The latest row per key by ``order``; see :func:`latest_by_key`."""
-    return latest_by_key(df, key, order, values, count_as=count_as)
+    """The latest row per key by ``order``; see :func:`latest_by_key`.
+
+    Most keys have few versions, so rows are dealt out by key first instead of
+    being sorted and compared where they are read, which takes memory and saves little.
+    """
+    return latest_by_key(dealt(df, key), key, order, values, count_as=count_as)

@@ -10,6 +10,7 @@ from ledgerline.contracts import CUSTOMERS, ORDERS
 from ledgerline.plans.commerce import Commerce
 from ledgerline.plans.documents import order_documents, publish_documents
 from ledgerline.plans.erasure import erase_inactive
+from ledgerline.plans.versions import order_status_latest
 from tests.test_ledger import feeds
 
 
@@ -47,3 +48,8 @@ def test_inactive_customers_are_erased_once(spark):
     assert Counter(masked.select(others).collect()) == Counter(c.raw(ORDERS).select(others).collect())
     again = erase_inactive(Commerce(spark, "", {CUSTOMERS.table: kept, ORDERS.table: masked}))
     assert again[2].count() == 0 and Counter(again[1].collect()) == Counter(masked.collect()) and Counter(again[0].collect()) == Counter(kept.collect())
+
+
+def test_versions_are_compared_in_the_stated_number_of_tasks(spark):
+    latest = order_status_latest(feeds(spark, orders=[("O1", "C1", None, "new", "5", None, (1, 1)), ("O1", "C1", None, "done", "5", None, (1, 2))]))
+    assert latest.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) and [r["status"] for r in latest.collect()] == ["done"]
