@@ -49,8 +49,8 @@ class JobGateFailed(quality.GateFailed):
 
 
 def summary_frames(fact: DataFrame, returns: DataFrame) -> dict[str, DataFrame]:
-    """The seven summaries over a fact and the clean returns, by output path."""
-    ov = order_view_from(fact)
+    """The seven summaries over a fact and the clean returns, by output path; five of them share one order view, which is written once."""
+    ov = materialise(order_view_from(fact), "order-view")
     return {
         "summaries/customer_lifetime_rankings": summaries.customer_lifetime_rankings(ov),
         "summaries/customer_7_day_rolling_orders": summaries.customer_7_day_rolling_orders(ov),

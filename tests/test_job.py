@@ -117,3 +117,10 @@ def test_quarantine_keeps_padding(spark, scratch_dir):
     assert rows["I11"]["quantity"] == " 3 x"
     assert rows["I11"]["category"] == "  padded  "
     assert Decimal(rows["I10"]["unit_price"]) == Decimal("10.00")
+
+
+def test_summaries_share_one_order_view(spark):
+    feeds = Commerce(spark, "", golden.golden_feeds(spark))
+    frames = job.summary_frames(feeds.fact, feeds.clean_returns)
+    read = [{f.rsplit("/", 2)[-2] for f in frames[f"summaries/{name}"].inputFiles() if "/order-view-" in f} for name in ("refund_anomalies", "top_10_refund_customers")]
+    assert len(read[0]) == 1 and read[0] == read[1]
