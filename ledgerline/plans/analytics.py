@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.money import ratio, round_money
 from ledgerline.functions.text import fold, label_key
 from ledgerline.operators.measures import incidence_rate
-from ledgerline.operators.relations import join_null_safe
+from ledgerline.operators.relations import dealt, join_null_safe
 from ledgerline.operators.sequence import materialise, positions, previous_row
 from ledgerline.plans import summaries
 from ledgerline.plans.commerce import Commerce
@@ -217,7 +217,7 @@ def basket_product_pairs(c: Commerce, min_orders: int = 10) -> DataFrame:
     frequent = (
         baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_support")).where(F.col("_support") >= min_orders)
     )
-    kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi")
+    kept = dealt(baskets.join(frequent.select("product_id"), "product_id", "left_semi"), "order_id")
     a = kept.select("order_id", F.col("product_id").alias("product_a"))
     b = kept.select("order_id", F.col("product_id").alias("product_b"))
     pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
