@@ -30,9 +30,9 @@ def ingest_delivery(spark: SparkSession, deliveries: Mapping[str, str], output_r
     for contract in FEEDS:
         if contract.feed not in deliveries:
             continue
-        records = read_records(spark, deliveries[contract.feed], contract, named_by)
-        reasons = F.concat(quality.rejection_reasons(contract), F.array_compact(F.array(F.when(F.col("malformed").isNotNull(), F.lit(MALFORMED)))))
-        records = records.withColumn("rejection_reason", F.when(F.size(reasons) > 0, F.array_join(reasons, "; ")))
+        rules = [*contract.rules(), (MALFORMED, F.col("malformed").isNotNull())]
+        reason = F.nullif(F.concat_ws("; ", *[F.when(failed, F.lit(label)) for label, failed in rules]), F.lit(""))
+        records = read_records(spark, deliveries[contract.feed], contract, named_by, {"rejection_reason": reason})
         place = ["source_file", "record"]
         good = records.where("rejection_reason is null")
         quality.typed(good, contract, carry=place).write.mode("overwrite").parquet(f"{out}/accepted/{contract.feed}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerline.contracts import CUSTOMERS, RETURNS
@@ -40,6 +41,18 @@ def test_values_come_back_unchanged(spark, folder):
     assert by_place == {("one.csv", i + 1): [*row, None] for i, row in enumerate(ROWS)} | {("two.csv", 1): [*ROWS[0], None]}
 
 
+def test_records_are_numbered_without_a_shuffle(spark, folder):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        records = read_records(spark, str(folder), CUSTOMERS, derived={"size": F.length("country")})
+        plan = records._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert all(r["size"] == (None if r["country"] is None else len(r["country"])) for r in records.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_each_record_is_accepted_or_quarantined(spark, folder, tmp_path):
     with (folder / "ragged.csv").open("w", newline="") as file:
         file.write(HEADER + '"C4","2024-01-05"\n' + line(["C5", None, "a", "b", "c", "one too many"]) + line(["C6", None, None, None, None]))
