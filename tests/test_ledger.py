@@ -93,3 +93,8 @@ def test_columns_are_counted_in_the_stated_number_of_tasks(spark, capsys):
 def test_lines_are_cleaned_in_the_stated_number_of_tasks(spark):
     lines = feeds(spark, order_items=[("I1", "O1", "P1", "1", "5", None, (1, 1))] * 2).clean_lines
     assert lines.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) and lines.count() == 1
+
+
+def test_orders_are_cleaned_in_the_stated_number_of_tasks(spark):
+    orders = feeds(spark, orders=[("O1", "C1", "2024-01-05", "shipped", "10.00", None, (1, 1))] * 2).clean_orders
+    assert orders.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) and orders.count() == 1
